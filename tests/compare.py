@@ -19,41 +19,48 @@ def duck(data_dir: str, sql: str):
     return names, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _coarse(v):
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+            return (1, "NaN")
+        return (1, float(f"{v:.5g}") if v != 0 else 0.0)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return (2, tuple(_coarse(x) for x in v))
+    if v is None:
+        return (0, "")
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", str(x)) for x in row)
-
-
-def normalise(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=_key)
-
-
-def diff(spark_rows, duck_rows, digits: int = 9, limit: int = 5):
-    """Rows only in one side, after rounding doubles to ``digits`` significant digits."""
-    a = normalise(spark_rows, digits)
-    b = normalise(duck_rows, digits)
-    if a == b:
-        return []
-    from collections import Counter
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return [("spark", r) for r in only_a] + [("duckdb", r) for r in only_b]
+        return (3, v.replace(tzinfo=None).isoformat())
+    return (4, str(v))
+
+
+def _close(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+            fa, fb = float(a), float(b)
+            if math.isnan(fa) or math.isnan(fb):
+                return math.isnan(fa) and math.isnan(fb)
+            return math.isclose(fa, fb, rel_tol=rel, abs_tol=rel)
+        return False
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    return a == b
+
+
+def diff(spark_rows, duck_rows, rel: float = 1e-9, limit: int = 5):
+    """Pairs of rows that differ after sorting both sides on coarsely rounded values; doubles
+    compare with relative tolerance ``rel``."""
+    a = sorted((tuple(r) for r in spark_rows), key=lambda r: tuple(_coarse(v) for v in r))
+    b = sorted((tuple(r) for r in duck_rows), key=lambda r: tuple(_coarse(v) for v in r))
+    out = []
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_close(p, q, rel) for p, q in zip(x, y)):
+            out.append((x, y))
+            if len(out) >= limit:
+                break
+    if len(a) != len(b):
+        out.append(("row counts", len(a), len(b)))
+    return out

@@ -64,9 +64,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Parquet splits at row groups, so a small table written as one row group reads in one task
+    however many cores there are. A large input already has many splits and is left as it is,
+    so this never adds a shuffle where parallelism exists.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_tunings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter records: one row per person's viewing of one telecast, minutes still as text."""
-    return spark.read.schema(TUNINGS_SCHEMA).parquet(table_path(data_dir, "tunings"))
+    return spread(spark.read.schema(TUNINGS_SCHEMA).parquet(table_path(data_dir, "tunings")))
 
 
 def read_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +118,11 @@ def read_household_wide(spark: SparkSession, path: str) -> DataFrame:
     """
     files = _parquet_files(spark, path)
     if len(files) <= 1:
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path))
     parts = [spark.read.parquet(f) for f in files]
     names = parts[0].columns
     if all(p.columns == names for p in parts[1:]):
-        return spark.read.parquet(*files)
+        return spread(spark.read.parquet(*files))
     out = parts[0]
     for p in parts[1:]:
         if len(p.columns) != len(names):
