@@ -70,8 +70,8 @@ def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_part_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per household file and the running total as files are appended in name order."""
-    hw = households(spark, data_dir)
-    per_file = hw.select(F.col("_metadata.file_name").alias("file_name")).groupBy("file_name").agg(
+    hw = read_household_wide(spark, table_path(data_dir, "household_wide"), with_file_name=True)
+    per_file = hw.select("file_name").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows")
     )
     # One row per file: the ordered window runs over the file list, not over the data.

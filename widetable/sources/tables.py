@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TUNINGS_SCHEMA = T.StructType(
@@ -109,23 +110,33 @@ def _parquet_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(files, key=lambda f: os.path.basename(f))
 
 
-def read_household_wide(spark: SparkSession, path: str) -> DataFrame:
+def read_household_wide(spark: SparkSession, path: str, with_file_name: bool = False) -> DataFrame:
     """Read the household table from one file or a folder of parts, appending parts by position.
 
     Parts that share their column names are read in one scan (Spark matches them by name, which
     is then the same as by position). Parts whose names differ are appended by position onto the
-    first part's names, as a row-wise bind of the parts would.
+    first part's names, as a row-wise bind of the parts would. ``with_file_name`` adds the base
+    name of each row's file as ``file_name``.
     """
+
+    def scan(*paths: str) -> DataFrame:
+        df = spark.read.parquet(*paths)
+        if with_file_name:
+            df = df.select("*", F.col("_metadata.file_name").alias("file_name"))
+        return df
+
     files = _parquet_files(spark, path)
     if len(files) <= 1:
-        return spread(spark.read.parquet(path))
+        return spread(scan(path))
     parts = [spark.read.parquet(f) for f in files]
     names = parts[0].columns
     if all(p.columns == names for p in parts[1:]):
-        return spread(spark.read.parquet(*files))
-    out = parts[0]
-    for p in parts[1:]:
+        return spread(scan(*files))
+    out = None
+    for f, p in zip(files, parts):
         if len(p.columns) != len(names):
-            raise ValueError(f"household part has {len(p.columns)} columns, expected {len(names)}")
-        out = out.union(p.toDF(*names))
-    return out
+            raise ValueError(f"household part {f} has {len(p.columns)} columns, expected {len(names)}")
+        part = scan(f)
+        part = part.toDF(*names, *(["file_name"] if with_file_name else []))
+        out = part if out is None else out.union(part)
+    return spread(out)
