@@ -99,18 +99,26 @@ def stable_kmeans(df: DataFrame, col: str, k: int, seed: int = 1, max_passes: in
     return centres, passes
 
 
-def sweep_costs(spark: SparkSession, df: DataFrame, col: str, ks: list[int], seed: int = 1) -> DataFrame:
+def sweep_costs(spark: SparkSession, df: DataFrame, col: str, ks: list[int], seed: int = 1,
+                parallel: int = 4) -> DataFrame:
     """``(k, wssse)`` for each k: MLlib fits over one persisted input, each costed from its final
     centres."""
+    from concurrent.futures import ThreadPoolExecutor
+
     base = df.select(F.col(col)).withColumn("_v", array_to_vector(col)).persist(StorageLevel.MEMORY_AND_DISK)
     distinct = base.select(col).distinct().count()
-    rows = []
-    for k in ks:
+
+    def one(k: int):
         k_eff = max(1, min(k, distinct))
         model = KMeans(k=k_eff, seed=seed, featuresCol="_v").fit(base)
         centres = np.array(model.clusterCenters())
         cost = assign(base.select(col), col, centres).agg(F.sum("sq_distance")).first()[0]
-        rows.append((int(k), int(len(centres)), float(cost or 0.0)))
+        return (int(k), int(len(centres)), float(cost or 0.0))
+
+    # The fits are independent: submitting them together lets their jobs share the executors
+    # instead of waiting on each other's scheduling round trips.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
+        rows = list(pool.map(one, ks))
     base.unpersist()
     return spark.createDataFrame(rows, "k int, clusters int, wssse double")
 

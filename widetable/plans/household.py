@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from widetable.functions.parsing import parse_decimal_or_nan
 from widetable.operators import clean, cluster, features, profile
-from widetable.session import new_output_dir
+from widetable.session import input_fingerprint, mark_complete, new_output_dir, saved_output
 from widetable.sources import read_household_wide, read_tunings, table_path
 from widetable.sources.text import read_csv, write_csv
 from widetable.operators.viewing import typed_tunings
@@ -203,11 +203,10 @@ def household_pca_reduce(spark: SparkSession, data_dir: str, k: int = PCA_COMPON
     return features.explode_array(s, ID, "scores", None, "component", "score")
 
 
-def segment(spark: SparkSession, vecs: DataFrame, col: str, k: int, name: str, attributes: list[str]):
-    """Cluster every row, save the centres with the assignments, return both as read back."""
+def segment(spark: SparkSession, vecs: DataFrame, col: str, k: int, out: str, attributes: list[str]):
+    """Cluster every row, save the centres with the assignments and the cost under ``out``."""
     vecs = vecs.persist(StorageLevel.MEMORY_AND_DISK)
     centres, _ = cluster.stable_kmeans(vecs, col, k)
-    out = new_output_dir(spark, name)
     assigned = cluster.assign(vecs.dropDuplicates([ID]).select(ID, col), col, centres)
     assigned.select(ID, "cluster", "sq_distance").write.parquet(f"{out}/assignments")
     cluster.centres_frame(spark, centres, attributes).write.parquet(f"{out}/centres")
@@ -219,8 +218,16 @@ def segment(spark: SparkSession, vecs: DataFrame, col: str, k: int, name: str, a
 
 
 def _segmentation_dir(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> str:
-    vecs, cols = scaled_vectors(spark, data_dir)
-    return segment(spark, vecs, "scaled", k, "household_segments", cols)
+    """Folder of the saved segmentation of this household table: a completed earlier run over
+    the same files and parameters is reused, otherwise the segmentation runs and is saved."""
+    key = input_fingerprint(spark, [table_path(data_dir, "household_wide")], "segments", k, SPARSE_THRESHOLD)
+    out = saved_output(spark, "household_segments", key)
+    if out is None:
+        out = new_output_dir(spark, "household_segments")
+        vecs, cols = scaled_vectors(spark, data_dir)
+        segment(spark, vecs, "scaled", k, out, cols)
+        mark_complete(spark, "household_segments", key, out)
+    return out
 
 
 def household_segmentation(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
@@ -259,7 +266,8 @@ def household_segmentation_on_pca(spark: SparkSession, data_dir: str, k: int = S
     vecs, _, model, signs, _ = _pca(spark, data_dir, components)
     scores = features.pca_scores(vecs, model, signs).select(ID, "scores")
     names = [f"pc{i}" for i in range(len(signs))]
-    out = segment(spark, scores, "scores", k, "household_pca_segments", names)
+    out = new_output_dir(spark, "household_pca_segments")
+    segment(spark, scores, "scores", k, out, names)
     return spark.read.parquet(f"{out}/assignments")
 
 

@@ -29,3 +29,57 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], *params) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times) and
+    ``params``: equal digests mean the same inputs and settings."""
+    import hashlib
+
+    h = hashlib.sha1(repr(params).encode())
+    for path in sorted(paths):
+        p, fs = _fs(spark, path)
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:16]
+
+
+def saved_output(spark: SparkSession, name: str, key: str) -> str | None:
+    """The folder of a completed earlier run of job ``name`` over inputs with digest ``key``, or
+    None. A run is complete once its marker, naming its folder, has been published."""
+    p, fs = _fs(spark, f"{shared_dir(spark)}/{name}-{key}.done")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        folder = reader.readLine()
+    finally:
+        stream.close()
+    return folder or None
+
+
+def mark_complete(spark: SparkSession, name: str, key: str, folder: str) -> None:
+    """Publish ``folder`` as the completed run for (``name``, ``key``), after all its outputs are
+    written. A run that stops before this point is never read; the next run starts afresh."""
+    p, fs = _fs(spark, f"{shared_dir(spark)}/{name}-{key}.done")
+    if fs.exists(p):
+        return
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(folder.encode("utf-8")))
+    finally:
+        out.close()
