@@ -85,3 +85,22 @@ def test_incremental_load_is_idempotent_and_resumable(spark, small_dir, tmp_dir)
     load_delivery(spark, paths[2], table)  # the same delivery processed twice
     expected = typed_tunings(read_tunings(spark, small_dir))
     assert _multiset(read_loaded(spark, table)) == _multiset(expected)
+
+
+def test_sliding_counts_resume_and_match_batch(spark, small_dir, tmp_dir):
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    staged = _parts(spark, small_dir, os.path.join(tmp_dir, "staged"))
+    out = os.path.join(tmp_dir, "windows")
+    os.rename(staged[0], os.path.join(src, "a.parquet"))
+    jobs.run_partial_counts(spark, src, out, max_files_per_trigger=1)
+    for i, p in enumerate(staged[1:]):
+        os.rename(p, os.path.join(src, f"b{i}.parquet"))
+    jobs.run_partial_counts(spark, src, out, max_files_per_trigger=1)
+    jobs.run_partial_counts(spark, src, out, max_files_per_trigger=1)
+    got = {(r.window_start, r.records, r.households) for r in jobs.read_window_counts(spark, out).collect()}
+    t = read_tunings(spark, small_dir)
+    w = F.window("reported_at", "1 hour", "15 minutes")
+    want = t.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("records"),
+                                       F.countDistinct("household_id").alias("households"))
+    assert got == {(r.w.start, r.records, r.households) for r in want.collect()}

@@ -51,23 +51,32 @@ def dimension_summary(df: DataFrame, dims: list[str], measure: str, full: bool =
     return long.groupBy("dimension", "value_text", "value_num").agg(*_stats(measure, full))
 
 
-def rank_by_mean(summary: DataFrame, measure: str) -> DataFrame:
-    """``rank`` 1.. within each dimension by mean descending (nulls last), ties by value
-    ascending with the null value first."""
-    w = Window.partitionBy("dimension").orderBy(
+def _mean_order(measure: str) -> list[Column]:
+    return [
         F.col(f"mean_{measure}").desc_nulls_last(),
         F.col("value_text").asc_nulls_first(),
         F.col("value_num").asc_nulls_first(),
-    )
-    return summary.withColumn("rank", F.row_number().over(w))
+    ]
+
+
+def rank_by_mean(summary: DataFrame, measure: str, top: int | None = None) -> DataFrame:
+    """``rank`` 1.. within each dimension by mean descending (nulls last), ties by value
+    ascending with the null value first.
+
+    With ``top``, only ranks up to ``top`` are kept, through a window whose rank filter Spark
+    applies inside each task before the shuffle; without it every value is ranked by a
+    distributed sort, so no task holds a whole dimension.
+    """
+    if top is not None:
+        w = Window.partitionBy("dimension").orderBy(*_mean_order(measure))
+        return summary.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return ordered_rank(summary, [F.col("dimension").asc(), *_mean_order(measure)], "rank", "dimension")
 
 
 def rank_by_value(summary: DataFrame) -> DataFrame:
     """``key_rank`` 1.. within each dimension by value ascending, null value first."""
-    w = Window.partitionBy("dimension").orderBy(
-        F.col("value_text").asc_nulls_first(), F.col("value_num").asc_nulls_first()
-    )
-    return summary.withColumn("key_rank", F.row_number().over(w))
+    order = [F.col("dimension").asc(), F.col("value_text").asc_nulls_first(), F.col("value_num").asc_nulls_first()]
+    return ordered_rank(summary, order, "key_rank", "dimension")
 
 
 def group_stats(df: DataFrame, key: str, measure: str) -> DataFrame:
@@ -85,9 +94,41 @@ def group_stats(df: DataFrame, key: str, measure: str) -> DataFrame:
         F.min(m).alias(f"min_{measure}"),
         F.max(m).alias(f"max_{measure}"),
     )
-    # One row per distinct key value: a single ordered window over the grouped result.
-    w = Window.orderBy(F.col(key).asc_nulls_first())
-    return g.withColumn("key_rank", F.row_number().over(w))
+    return ordered_rank(g, [F.col(key).asc_nulls_first()], "key_rank")
+
+
+def ordered_rank(df: DataFrame, order: list[Column], name: str, group: str | None = None) -> DataFrame:
+    """Add ``name``: each row's 1-based position in ``order`` (rows with equal order keys get
+    consecutive positions), computed without moving all rows into one task. With ``group``,
+    positions restart at 1 for each value of ``group``, which must lead ``order``.
+
+    The rows are range-partitioned by the sort; each task's row count (one row per partition)
+    gives the partitions' offsets, and a row's position is its partition's offset plus its
+    place inside the sorted partition. A group's first position (one row per group) turns
+    global positions into positions within the group.
+    """
+    spark = df.sparkSession
+    sorted_df = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
+    )
+    sorted_df = sorted_df.persist()
+    counts = sorted(
+        (r._part, r.n) for r in sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    off = spark.createDataFrame(offsets, "_part int, _offset long")
+    # Inside a partition, monotonically_increasing_id counts up from (partition index << 33).
+    pos = F.col("_offset") + (F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)) + 1
+    out = sorted_df.join(F.broadcast(off), "_part").withColumn("_pos", pos)
+    if group is not None:
+        first = out.groupBy(group).agg(F.min("_pos").alias("_first"))
+        # One row per group value (the dimensions): bounded and broadcast.
+        out = out.join(F.broadcast(first), group).withColumn("_pos", F.col("_pos") - F.col("_first") + 1)
+        out = out.drop("_first")
+    return out.withColumn(name, F.col("_pos").cast("int")).drop("_part", "_mid", "_offset", "_pos")
 
 
 def trend_line(points: DataFrame, x: str, y: str) -> DataFrame:

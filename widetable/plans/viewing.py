@@ -193,7 +193,11 @@ def viewing_dimension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_groups_per_dimension(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` highest-mean values of each dimension (the rank filter runs before the shuffle
     of the window, so each task forwards at most ``n`` rows per dimension)."""
-    return viewing_dimension_profile(spark, data_dir).where(F.col("rank") <= n)
+    s = summarize.dimension_summary(star(spark, data_dir), DIMENSIONS, MEASURE)
+    return summarize.rank_by_mean(s, MEASURE, top=n).select(
+        "dimension", "value_text", "value_num", f"mean_{MEASURE}", "row_count",
+        F.col("rank").cast("int"),
+    )
 
 
 def viewing_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,7 @@ def stream_daily_reported_minutes(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def window_household_counts(records: DataFrame) -> DataFrame:
-    """Records per (one-hour window sliding by 15 minutes, household): the streaming state from
-    which exact distinct households per window are rolled up, since a streaming aggregate
-    cannot count distinct values itself."""
+    """Records per (one-hour window sliding by 15 minutes, household) of a batch of rows."""
     w = F.window("reported_at", "1 hour", "15 minutes")
     return records.groupBy(w.alias("w"), "household_id").agg(F.count(F.lit(1)).alias("records")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -99,15 +97,41 @@ def window_household_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def run_partial_counts(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> None:
+    """Write each micro-batch's (window, household) record counts to its own batch folder.
+
+    The stream itself keeps no aggregation state: windows accept rows however late, so a
+    stateful aggregate would grow with every window ever seen. Partial counts per batch are
+    summed when read; a replayed batch overwrites its own folder.
+    """
+    stream = read_tunings_stream(spark, source, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        window_household_counts(batch).write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+
+    q = (
+        stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
+        .foreachBatch(write).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+
+
+def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Records and distinct households per window from the summed partial counts."""
+    partials = spark.read.parquet(f"{out}/partials")
+    per_household = partials.groupBy("window_start", "window_end", "household_id").agg(
+        F.sum("records").alias("records")
+    )
+    return per_household.groupBy("window_start", "window_end").agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("households")
+    )
+
+
 def stream_sliding_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter records and distinct households per one-hour window sliding every 15 minutes."""
     out = new_output_dir(spark, "sliding_counts_stream")
-    agg = window_household_counts(read_tunings_stream(spark, table_path(data_dir, "tunings")))
-    run_update_stream(agg, f"{out}/windows", f"{out}/checkpoint")
-    state = read_latest(spark, f"{out}/windows", ["window_start", "window_end", "household_id"])
-    return state.groupBy("window_start", "window_end").agg(
-        F.sum("records").alias("records"), F.count(F.lit(1)).alias("households")
-    )
+    run_partial_counts(spark, table_path(data_dir, "tunings"), out)
+    return read_window_counts(spark, out)
 
 
 def telecast_starts(telecasts: DataFrame) -> DataFrame:
