@@ -19,6 +19,7 @@ def test_decimal_accepts_plain_numbers(spark):
 
 
 def test_decimal_rejects_other_text(spark):
+    # Made-up malformed spellings, as delivered text might carry them.
     bad = ["", "   ", "NA", "U", "1,5", "1d", "2F", "Infinity", "NaN", "1 000", "12\n", "\t12", "1e", "x1"]
     assert _one(spark, bad, parse_decimal) == [None] * len(bad)
     assert _one(spark, [None], parse_decimal) == [None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from widetable.functions.parsing import parse_decimal_or_nan
 from widetable.operators import clean, cluster, features, profile
-from widetable.session import input_fingerprint, mark_complete, new_output_dir, saved_output
+from widetable.session import input_fingerprint, mark_complete, materialized, new_output_dir, saved_output
 from widetable.sources import read_household_wide, read_tunings, table_path
 from widetable.sources.text import read_csv, write_csv
 from widetable.operators.viewing import typed_tunings
@@ -28,9 +28,20 @@ def households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- profiling
 
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column profile of the household table (one row per column), computed in one scan and
+    saved once per table delivery; every profiling report and the sparsity cut read it."""
+    path = table_path(data_dir, "household_wide")
+
+    def build(out: str) -> None:
+        profile.column_profile(households(spark, data_dir), ID).write.parquet(f"{out}/profile")
+
+    return spark.read.parquet(f"{materialized(spark, 'household_profile', [path], (), build)}/profile")
+
+
 def household_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute column: nulls before and after parsing, parse share, mean and class."""
-    return profile.column_profile(households(spark, data_dir), ID).select(
+    return profile_table(spark, data_dir).select(
         "column_name", "position", "nulls_raw", "nulls_parsed", "parsed_share", "mean",
         "is_numeric", "class",
     )
@@ -38,7 +49,7 @@ def household_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of every attribute column over the values that parse as numbers."""
-    return profile.column_profile(households(spark, data_dir), ID).select("column_name", "mean")
+    return profile_table(spark, data_dir).select("column_name", "mean")
 
 
 def household_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +59,18 @@ def household_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns holding at least one value that parses as a number (a NaN mean counts)."""
-    p = profile.column_profile(households(spark, data_dir), ID)
-    return p.where("is_numeric").select("position", "column_name")
+    return profile_table(spark, data_dir).where("is_numeric").select("position", "column_name")
 
 
 def household_column_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric or categorical by the column mean (null or exactly zero is categorical)."""
-    p = profile.column_profile(households(spark, data_dir), ID)
-    return p.select("column_name", "mean", "class", "parsed_share")
+    return profile_table(spark, data_dir).select("column_name", "mean", "class", "parsed_share")
 
 
 def household_sparse_columns(spark: SparkSession, data_dir: str, threshold: int = SPARSE_THRESHOLD) -> DataFrame:
     """Which columns survive the sparsity cut: kept when parsed nulls are at most ``threshold``."""
-    return clean.sparse_column_report(households(spark, data_dir), threshold, ID)
+    p = profile_table(spark, data_dir)
+    return p.select("column_name", "nulls_parsed", (F.col("nulls_parsed") <= F.lit(threshold)).alias("kept"))
 
 
 def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,21 +137,24 @@ def household_revenue_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(ID, "revenue", "revenue_scaled")
 
 
-def kept_columns(hw: DataFrame, threshold: int = SPARSE_THRESHOLD) -> list[str]:
-    """Attributes that survive the sparsity cut, without ``loc``, in table order."""
-    return clean.kept_attributes(hw, threshold, ID, drop=("loc",))
+def kept_columns(spark: SparkSession, data_dir: str, threshold: int = SPARSE_THRESHOLD) -> list[str]:
+    """Attributes that survive the sparsity cut, without ``loc``, in table order (read from the
+    saved profile: one row per column)."""
+    rows = profile_table(spark, data_dir).where(F.col("nulls_parsed") <= threshold).select(
+        "column_name", "position").collect()
+    return [r.column_name for r in sorted(rows, key=lambda r: r.position) if r.column_name != "loc"]
 
 
 def household_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's cleaned attributes as one array in table column order."""
     hw = households(spark, data_dir)
-    return clean.feature_array(hw, kept_columns(hw), ID)
+    return clean.feature_array(hw, kept_columns(spark, data_dir), ID)
 
 
 def household_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned attributes divided by their sample standard deviation (not centred), long form."""
     hw = households(spark, data_dir)
-    cols = kept_columns(hw)
+    cols = kept_columns(spark, data_dir)
     scaled, _ = features.standard_scale(clean.feature_array(hw, cols, ID))
     lookup = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("_i") + 1)
     pairs = scaled.select(ID, F.posexplode(F.arrays_zip("features", "scaled")).alias("_i", "_p"))
@@ -159,7 +172,7 @@ def household_clean_export(spark: SparkSession, data_dir: str, threshold: int =
     trimmed, so the read-back equals what was written.
     """
     hw = households(spark, data_dir)
-    cols = kept_columns(hw, threshold)
+    cols = kept_columns(spark, data_dir, threshold)
     wide = clean.cleaned_wide(hw, cols, ID)
     target = path or f"{new_output_dir(spark, 'household_clean')}/csv"
     write_csv(wide, target)
@@ -171,17 +184,43 @@ def household_clean_export(spark: SparkSession, data_dir: str, threshold: int =
 # ----------------------------------------------------------------------------- PCA and k-means
 
 def scaled_vectors(spark: SparkSession, data_dir: str):
-    """All rows' cleaned, scaled vectors (repeats included) and the attribute names."""
-    hw = households(spark, data_dir)
-    cols = kept_columns(hw)
-    scaled, _ = features.standard_scale(clean.feature_array(hw, cols, ID))
-    return scaled.select(ID, "scaled"), cols
+    """All rows' cleaned, scaled vectors (repeats included) and the attribute names.
+
+    The vectors are written once per table delivery as a table in the shared folder; the PCA,
+    the segmentation and the sweep all read that table instead of re-parsing the wide rows.
+    """
+    path = table_path(data_dir, "household_wide")
+    cols = kept_columns(spark, data_dir)
+
+    def build(out: str) -> None:
+        scaled, _ = features.standard_scale(clean.feature_array(households(spark, data_dir), cols, ID))
+        scaled.select(ID, "scaled").write.parquet(f"{out}/vectors")
+
+    folder = materialized(spark, "household_scaled", [path], (SPARSE_THRESHOLD,), build)
+    return spark.read.parquet(f"{folder}/vectors"), cols
 
 
 def _pca(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS):
+    """Scaled vectors, attribute names, and the oriented PCA model (saved once per delivery)."""
+    from pyspark.ml.feature import PCAModel
+    import numpy as np
+
     vecs, cols = scaled_vectors(spark, data_dir)
-    vecs = vecs.persist(StorageLevel.MEMORY_AND_DISK)
-    model, signs, explained = features.fit_pca(vecs, k)
+
+    def build(out: str) -> None:
+        model, signs, explained = features.fit_pca(vecs, k)
+        model.write().save(f"{out}/model")
+        spark.createDataFrame(
+            [(i, float(signs[i]), float(explained[i])) for i in range(len(signs))],
+            "component int, sign double, explained double",
+        ).write.parquet(f"{out}/axes")
+
+    folder = materialized(spark, "household_pca", [table_path(data_dir, "household_wide")],
+                          (SPARSE_THRESHOLD, k), build)
+    model = PCAModel.load(f"{folder}/model")
+    axes = sorted(spark.read.parquet(f"{folder}/axes").collect())
+    signs = np.array([a.sign for a in axes])
+    explained = np.array([a.explained for a in axes])
     return vecs, cols, model, signs, explained
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widetable.operators import relational, summarize, viewing
-from widetable.session import new_output_dir
+from widetable.session import materialized, new_output_dir
 from widetable.sources import (
     read_household_wide,
     read_telecast_lines,
@@ -127,9 +127,19 @@ def build_star(records: DataFrame, persons: DataFrame, tele: DataFrame) -> DataF
     return joined.select(*viewing.TUNINGS_COLUMNS, *person_cols, *tele_cols)
 
 
+STAR_SOURCES = ["tunings", "viewers", "telecast_lines"]
+
+
 def star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The viewing star as a lazy plan over the three sources."""
-    return build_star(*star_parts(spark, data_dir))
+    """The viewing star: built from the three sources and written once per delivery as a table
+    in the shared folder; every report reads that table (with column pruning) instead of
+    repeating the snapshot, the text parse and the joins."""
+    paths = [table_path(data_dir, t) for t in STAR_SOURCES]
+
+    def build(out: str) -> None:
+        build_star(*star_parts(spark, data_dir)).write.parquet(f"{out}/star")
+
+    return spark.read.parquet(f"{materialized(spark, 'viewing_star', paths, (), build)}/star")
 
 
 def viewing_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +181,12 @@ def viewing_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def viewing_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star and write it with its quarantine and join audit; return the written star."""
-    out = new_output_dir(spark, "viewing_star")
+    """Write the star's quarantine report and join audit, and the star itself; return the
+    written star."""
+    out = new_output_dir(spark, "viewing_star_load")
     viewing.rejected_lines(read_telecast_lines(spark, data_dir)).write.parquet(f"{out}/rejected_lines")
     viewing_join_audit(spark, data_dir).write.parquet(f"{out}/join_audit")
-    star(spark, data_dir).write.parquet(f"{out}/star")
-    return spark.read.parquet(f"{out}/star")
+    return star(spark, data_dir)
 
 
 # ----------------------------------------------------------------------------- reports

@@ -37,12 +37,33 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _code_digest() -> str:
+    """Digest of this library's source files, so saved results never outlive the code."""
+    import hashlib
+    import os
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(f.read())
+    return h.hexdigest()
+
+
+_CODE_DIGEST: list[str] = []
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], *params) -> str:
-    """A short digest of the files under ``paths`` (names, sizes, modification times) and
-    ``params``: equal digests mean the same inputs and settings."""
+    """A short digest of the files under ``paths`` (names, sizes, modification times), of
+    ``params`` and of the library's code: equal digests mean the same inputs, settings and code."""
     import hashlib
 
+    if not _CODE_DIGEST:
+        _CODE_DIGEST.append(_code_digest())
     h = hashlib.sha1(repr(params).encode())
+    h.update(_CODE_DIGEST[0].encode())
     for path in sorted(paths):
         p, fs = _fs(spark, path)
         it = fs.listFiles(p, True)
@@ -83,3 +104,19 @@ def mark_complete(spark: SparkSession, name: str, key: str, folder: str) -> None
         out.write(bytearray(folder.encode("utf-8")))
     finally:
         out.close()
+
+
+def materialized(spark: SparkSession, name: str, inputs: list[str], params: tuple, build) -> str:
+    """Folder of a derived table, written once per distinct inputs, parameters and code.
+
+    ``build(folder)`` writes the table's files under ``folder`` (a fresh folder of this run);
+    the folder is published only after ``build`` returns, so readers never see a partial write.
+    A later call with the same fingerprint reads the published folder instead of rebuilding.
+    """
+    key = input_fingerprint(spark, inputs, name, *params)
+    folder = saved_output(spark, name, key)
+    if folder is None:
+        folder = new_output_dir(spark, name)
+        build(folder)
+        mark_complete(spark, name, key, folder)
+    return folder
