@@ -11,10 +11,15 @@ from widetable.sources import read_household_wide, read_tunings
 
 
 def test_approx_column_distinct_within_ten_percent(spark, odd_dir):
+    from widetable.operators.profile import melt_text
+
     hw = household.households(spark, odd_dir)
     got = {r.column_name: r.approx_distinct for r in household.approx_column_distinct(spark, odd_dir).collect()}
-    exact = {c: hw.select(F.countDistinct(c)).first()[0] for c in hw.columns[1:40]}
-    for c, n in exact.items():
+    long = melt_text(hw, None, hw.columns[1:]).where("text IS NOT NULL").distinct()
+    exact = {r.column_name: r.n for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert set(got) == set(hw.columns[1:])
+    for c in got:
+        n = exact.get(c, 0)
         assert abs(got[c] - n) <= 0.1 * n
 
 
