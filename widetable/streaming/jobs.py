@@ -22,7 +22,7 @@ def read_tunings_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     r = spark.readStream.schema(TUNINGS_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(stream_source(path))
+    return r.parquet(stream_source(spark, path))
 
 
 def ingest_tunings(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -8,21 +8,20 @@ the row of the latest batch: a grouped ``max_by``, partially aggregated before i
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream source path: folders stay as they are; a single file becomes a glob that
     matches only that file (a file source must list a folder)."""
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
-        return path
-    head, name = os.path.split(path)
-    if not name:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
         return path
-    return f"{head}/[{name[0]}]{name[1:]}"
+    head, name = path.rstrip("/").rsplit("/", 1) if "/" in path else ("", path)
+    return f"{head}/[{name[0]}]{name[1:]}" if head else f"[{name[0]}]{name[1:]}"
 
 
 def upsert_batches(out_root: str):
