@@ -293,23 +293,21 @@ def _typed_with_program(spark: SparkSession, data_dir: str) -> DataFrame:
 def program_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per programme: records, distinct households and persons reached, total live minutes.
 
-    Distinct counts are computed by first reducing to distinct (programme, household, person)
-    keys, so one hot programme is deduplicated inside each task before any shuffle.
+    One scan and cascading aggregates: (programme, household, person), then (programme,
+    household), then programme. Each level is partially aggregated and smaller than the last,
+    and the first level spreads a hot programme over its households.
     """
     t = _typed_with_program(spark, data_dir)
-    totals = t.groupBy("program_id").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("live_mins").alias("live_minutes")
+    people = t.groupBy("program_id", "household_id", "person_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("live_mins").alias("m")
     )
-    pairs = t.select("program_id", "household_id", "person_id").distinct()
-    persons = pairs.groupBy("program_id").agg(
-        F.count(F.when(F.col("person_id").isNotNull(), 1)).alias("persons")
+    homes = people.groupBy("program_id", "household_id").agg(
+        F.sum("n").alias("n"), F.sum("m").alias("m"),
+        F.count("person_id").alias("p"),
     )
-    households = (
-        pairs.select("program_id", "household_id").distinct()
-        .groupBy("program_id").agg(F.count(F.lit(1)).alias("households"))
-    )
-    return totals.join(households, "program_id").join(persons, "program_id").select(
-        "program_id", "records", "households", "persons", "live_minutes"
+    return homes.groupBy("program_id").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("households"),
+        F.sum("p").alias("persons"), F.sum("m").alias("live_minutes"),
     )
 
 
@@ -346,18 +344,17 @@ def time_shift_lift_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_viewing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per panel person: records, distinct telecasts, live and 7-day minute totals."""
+    """Per panel person: records, distinct telecasts, live and 7-day minute totals.
+
+    One scan and two partially aggregated levels: (person, telecast), then person.
+    """
     t = tunings_typed_minutes(spark, data_dir).where(F.col("person_id").isNotNull())
-    totals = t.groupBy("household_id", "person_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum("live_mins"), F.lit(0.0)).alias("live_total"),
-        F.coalesce(F.sum("live7_mins"), F.lit(0.0)).alias("live7_total"),
-    )
-    tele = (
-        t.select("household_id", "person_id", "telecast_key").where(F.col("telecast_key").isNotNull())
-        .distinct().groupBy("household_id", "person_id").agg(F.count(F.lit(1)).alias("telecasts"))
+    per_telecast = t.groupBy("household_id", "person_id", "telecast_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("live_mins").alias("l"), F.sum("live7_mins").alias("l7")
     )
-    return totals.join(tele, ["household_id", "person_id"], "left").select(
-        "household_id", "person_id", "records",
-        F.coalesce("telecasts", F.lit(0)).cast("bigint").alias("telecasts"), "live_total", "live7_total",
+    return per_telecast.groupBy("household_id", "person_id").agg(
+        F.sum("n").alias("records"),
+        F.count("telecast_key").alias("telecasts"),
+        F.coalesce(F.sum("l"), F.lit(0.0)).alias("live_total"),
+        F.coalesce(F.sum("l7"), F.lit(0.0)).alias("live7_total"),
     )
