@@ -40,3 +40,21 @@ def test_conflicting_latest_rows_are_kept_and_flagged(spark):
     out = latest_persons(spark.createDataFrame(rows, VIEWERS_SCHEMA)).collect()
     by = sorted((r.household_id, r.daily_person_weight, r.conflict) for r in out)
     assert by == [(1, 2.0, True), (1, 3.0, True), (2, 5.0, False)]
+
+
+def test_person_table_upserts_new_days_only(spark, odd_dir, tmp_dir):
+    import os
+
+    from widetable.sources.person_table import current_version, upsert_days
+
+    v = read_viewers(spark, odd_dir)
+    days = sorted(r[0] for r in v.select("as_of_date").distinct().collect())
+    table = os.path.join(tmp_dir, "persons")
+    half = v.where(F.col("as_of_date").isin(days[: len(days) // 2]))
+    upsert_days(spark, half, table)
+    assert current_version(spark, table) == 0
+    upsert_days(spark, half, table)  # the same days again: nothing to apply
+    assert current_version(spark, table) == 0
+    final = upsert_days(spark, v, table)
+    assert current_version(spark, table) == 1
+    assert _rows(final) == _rows(latest_persons(v))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from widetable.operators import relational, summarize, viewing
 from widetable.session import materialized, new_output_dir
+from widetable.sources.person_table import upsert_days
 from widetable.sources import (
     read_household_wide,
     read_telecast_lines,
@@ -66,9 +67,11 @@ def telecast_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/telecasts")
 
 
-def viewer_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current person dimension: each person's latest delivered row(s), with conflicts."""
-    return viewing.latest_persons(read_viewers(spark, data_dir))
+def viewer_latest_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The current person dimension: each person's latest delivered row(s), with conflicts,
+    kept as a table into which new delivery days are upserted (see ``person_table``)."""
+    target = table or new_output_dir(spark, "person_table")
+    return upsert_days(spark, read_viewers(spark, data_dir), target)
 
 
 def viewer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
