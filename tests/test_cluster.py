@@ -59,3 +59,21 @@ def test_household_segmentation_is_stable(spark, small_dir):
         c = xa[la == k].mean(0)
         for r in [r for r in joined if r.cluster == k][:3]:
             assert abs(((np.array(r.scaled) - c) ** 2).sum() - sq[r.household_id]) < 1e-6 * (1 + sq[r.household_id])
+
+
+def test_segment_profile_matches_member_means(spark, small_dir):
+    prof = household.household_segment_profile(spark, small_dir, k=4).collect()
+    seg = {r.household_id: r.cluster for r in household.household_segmentation(spark, small_dir, k=4).collect()}
+    hw = household.households(spark, small_dir)
+    cols = household.kept_columns(spark, small_dir)
+    rows = household.household_feature_vectors(spark, small_dir).collect()
+    x = np.array([r.features for r in rows])
+    labels = np.array([seg[r.household_id] for r in rows])
+    panel = x.mean(0)
+    for r in prof:
+        j = cols.index(r.attribute)
+        members = x[labels == r.cluster]
+        assert r.rows == len(members)
+        assert abs(r.segment_mean - members[:, j].mean()) <= 1e-9 * (1 + abs(r.segment_mean))
+        assert abs(r.panel_mean - panel[j]) <= 1e-9 * (1 + abs(panel[j]))
+    assert hw.count() == len(rows)

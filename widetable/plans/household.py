@@ -324,3 +324,34 @@ def segment_viewing_profile(spark: SparkSession, data_dir: str, k: int = SEGMENT
         F.count(F.lit(1)).alias("viewing_rows"),
         F.countDistinct(ID).alias("households"),
     )
+
+
+def household_segment_profile(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
+    """Per segment and attribute: the members' mean cleaned (unscaled) value, the panel mean and
+    their difference, to name segments by what sets them apart.
+
+    Member vectors are averaged per segment with MLlib's summarizer (one partial vector per
+    segment and task); the segment table has one row per household and is broadcast only when
+    measured small. All household rows count, repeats included.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    out = _segmentation_dir(spark, data_dir, k)
+    seg = relational.prepare_dimension(spark.read.parquet(f"{out}/assignments").select(ID, "cluster"))
+    hw = households(spark, data_dir)
+    cols = kept_columns(spark, data_dir)
+    vecs = clean.feature_array(hw, cols, ID).withColumn("_v", array_to_vector("features"))
+    per_segment = vecs.join(seg, ID).groupBy("cluster").agg(
+        vector_to_array(Summarizer.mean(F.col("_v"))).alias("m"), F.count(F.lit(1)).alias("rows")
+    )
+    # The panel mean is one value per attribute (bounded by the table's width): a literal array.
+    panel = vecs.agg(Summarizer.mean(F.col("_v")).alias("p")).first().p.toArray()
+    names = F.array(*[F.lit(c) for c in cols])
+    both = per_segment.withColumn("p", F.array(*[F.lit(float(x)) for x in panel]))
+    z = both.select("cluster", "rows", F.posexplode(F.arrays_zip("m", "p")).alias("_i", "_z"))
+    return z.select(
+        "cluster", F.element_at(names, F.col("_i") + 1).alias("attribute"), "rows",
+        F.col("_z.m").alias("segment_mean"), F.col("_z.p").alias("panel_mean"),
+        (F.col("_z.m") - F.col("_z.p")).alias("difference"),
+    )
