@@ -12,7 +12,6 @@ from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def standard_scale(vectors: DataFrame, in_col: str = "features", out_col: str = "scaled"):
@@ -82,5 +81,3 @@ def explode_array(df: DataFrame, id_col: str, arr: str, names: list[str] | None,
     lookup = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_i") + 1)
     return x.select(id_col, lookup.alias(name_col), value_col)
 
-
-ARRAY_DOUBLE = T.ArrayType(T.DoubleType())

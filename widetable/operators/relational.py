@@ -40,11 +40,6 @@ def prepare_dimension(dim: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCA
     return F.broadcast(dim) if size <= max_broadcast_bytes else dim
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner equi-join on ``keys``, keeping one copy of each key; null keys never match."""
-    return fact.join(dim, keys, "inner")
-
-
 def join_fanout(fact: DataFrame, dim: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add to each fact row the number of ``dim`` rows sharing its key (0 when none).
 
