@@ -104,3 +104,23 @@ def test_sliding_counts_resume_and_match_batch(spark, small_dir, tmp_dir):
     want = t.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("records"),
                                        F.countDistinct("household_id").alias("households"))
     assert got == {(r.w.start, r.records, r.households) for r in want.collect()}
+
+
+def test_compacted_log_reads_the_same(spark, small_dir, tmp_dir):
+    from widetable.streaming.sinks import compact, read_latest
+
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    staged = _parts(spark, small_dir, os.path.join(tmp_dir, "staged"))
+    out = os.path.join(tmp_dir, "totals")
+    os.rename(staged[0], os.path.join(src, "a.parquet"))
+    before = jobs.run_program_totals(spark, src, out, max_files_per_trigger=1)
+    assert compact(spark, f"{out}/totals", ["program_id"]) is not None
+    assert sorted(map(tuple, read_latest(spark, f"{out}/totals", ["program_id"]).collect())) == sorted(
+        map(tuple, before.collect()))
+    for i, p in enumerate(staged[1:]):
+        os.rename(p, os.path.join(src, f"b{i}.parquet"))
+    after = jobs.run_program_totals(spark, src, out, max_files_per_trigger=1)
+    t = typed_tunings(read_tunings(spark, small_dir)).where("program_id IS NOT NULL")
+    want = t.groupBy("program_id").agg(F.count(F.lit(1)).alias("records"))
+    assert {r.program_id: r.records for r in after.collect()} == {r.program_id: r.records for r in want.collect()}

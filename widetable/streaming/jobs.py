@@ -58,7 +58,7 @@ def live_minutes_by_program(records: DataFrame) -> DataFrame:
 def run_program_totals(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-programme totals in ``out``; returns the current totals."""
     agg = live_minutes_by_program(read_tunings_stream(spark, source, max_files_per_trigger))
-    run_update_stream(agg, f"{out}/totals", f"{out}/checkpoint")
+    run_update_stream(agg, f"{out}/totals", f"{out}/checkpoint", ["program_id"])
     return read_latest(spark, f"{out}/totals", ["program_id"])
 
 
@@ -82,7 +82,7 @@ def stream_daily_reported_minutes(spark: SparkSession, data_dir: str) -> DataFra
     """Daily totals of reported viewing by report day, late arrivals included."""
     out = new_output_dir(spark, "daily_minutes_stream")
     agg = daily_reported_minutes(read_tunings_stream(spark, table_path(data_dir, "tunings")))
-    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint")
+    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint", ["window_start"])
     d = read_latest(spark, f"{out}/days", ["window_start"])
     return d.select("window_start", "window_end", "records",
                     F.coalesce("live_minutes", F.lit(0.0)).alias("live_minutes"))
@@ -173,5 +173,5 @@ def stream_late_reports_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "late_reports_stream")
     starts = telecast_starts(parse_telecasts(read_telecast_lines(spark, data_dir)))
     agg = late_reports_by_day(read_tunings_stream(spark, table_path(data_dir, "tunings")), starts)
-    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint")
+    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint", ["broadcast_day"])
     return read_latest(spark, f"{out}/days", ["broadcast_day"])
