@@ -80,7 +80,7 @@ def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_part_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per household file and the running total as files are appended in name order."""
-    hw = read_household_wide(spark, table_path(data_dir, "household_wide"), with_file_name=True)
+    hw = read_household_wide(spark, table_path(data_dir, "household_wide"), with_file_name=True, parallel=False)
     per_file = hw.select("file_name").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -93,8 +93,9 @@ def household_part_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """A handful of raw rows for a quick look (no ordering promised)."""
-    return households(spark, data_dir).select(ID, "loc", "revenue").limit(n)
+    """A handful of raw rows for a quick look (no ordering promised); reads only what it needs."""
+    hw = read_household_wide(spark, table_path(data_dir, "household_wide"), parallel=False)
+    return hw.select(ID, "loc", "revenue").limit(n)
 
 
 def household_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

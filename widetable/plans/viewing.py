@@ -82,10 +82,10 @@ def viewer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts and the schema of each source table, as a load check."""
     tables = {
-        "tunings": read_tunings(spark, data_dir),
+        "tunings": read_tunings(spark, data_dir, parallel=False),
         "viewers": read_viewers(spark, data_dir),
         "telecast_lines": read_telecast_lines(spark, data_dir),
-        "household_wide": read_household_wide(spark, table_path(data_dir, "household_wide")),
+        "household_wide": read_household_wide(spark, table_path(data_dir, "household_wide"), parallel=False),
     }
     parts = []
     for name, df in tables.items():

@@ -78,9 +78,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_tunings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meter records: one row per person's viewing of one telecast, minutes still as text."""
-    return spread(spark.read.schema(TUNINGS_SCHEMA).parquet(table_path(data_dir, "tunings")))
+def read_tunings(spark: SparkSession, data_dir: str, parallel: bool = True) -> DataFrame:
+    """Meter records: one row per person's viewing of one telecast, minutes still as text.
+
+    ``parallel`` spreads a scan with fewer splits than cores (see :func:`spread`); jobs that
+    only count or sample rows pass False and read the scan as it is.
+    """
+    df = spark.read.schema(TUNINGS_SCHEMA).parquet(table_path(data_dir, "tunings"))
+    return spread(df) if parallel else df
 
 
 def read_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +115,16 @@ def _parquet_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(files, key=lambda f: os.path.basename(f))
 
 
-def read_household_wide(spark: SparkSession, path: str, with_file_name: bool = False) -> DataFrame:
+def read_household_wide(spark: SparkSession, path: str, with_file_name: bool = False,
+                        parallel: bool = True) -> DataFrame:
     """Read the household table from one file or a folder of parts, appending parts by position.
 
     Parts that share their column names are read in one scan (Spark matches them by name, which
     is then the same as by position). Parts whose names differ are appended by position onto the
     first part's names, as a row-wise bind of the parts would. ``with_file_name`` adds the base
-    name of each row's file as ``file_name``.
+    name of each row's file as ``file_name``; ``parallel`` is as in :func:`read_tunings`.
     """
+    widen = spread if parallel else (lambda df: df)
 
     def scan(*paths: str) -> DataFrame:
         df = spark.read.parquet(*paths)
@@ -127,11 +134,11 @@ def read_household_wide(spark: SparkSession, path: str, with_file_name: bool = F
 
     files = _parquet_files(spark, path)
     if len(files) <= 1:
-        return spread(scan(path))
+        return widen(scan(path))
     parts = [spark.read.parquet(f) for f in files]
     names = parts[0].columns
     if all(p.columns == names for p in parts[1:]):
-        return spread(scan(*files))
+        return widen(scan(*files))
     out = None
     for f, p in zip(files, parts):
         if len(p.columns) != len(names):
@@ -139,4 +146,4 @@ def read_household_wide(spark: SparkSession, path: str, with_file_name: bool = F
         part = scan(f)
         part = part.toDF(*names, *(["file_name"] if with_file_name else []))
         out = part if out is None else out.union(part)
-    return spread(out)
+    return widen(out)
