@@ -57,6 +57,7 @@ def assign(df: DataFrame, col: str, centres: np.ndarray, previous: np.ndarray |
 
 
 def _cluster_means(assigned: DataFrame, col: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """Member means, cluster ids and moved-row count: k rows of d values, bounded by the model."""
     agg = (
         assigned.withColumn("_v", array_to_vector(col))
         .groupBy("cluster")

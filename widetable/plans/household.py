@@ -219,7 +219,7 @@ def _pca(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS):
     folder = materialized(spark, "household_pca", [table_path(data_dir, "household_wide")],
                           (SPARSE_THRESHOLD, k), build)
     model = PCAModel.load(f"{folder}/model")
-    axes = sorted(spark.read.parquet(f"{folder}/axes").collect())
+    axes = sorted(spark.read.parquet(f"{folder}/axes").collect())  # one row per component
     signs = np.array([a.sign for a in axes])
     explained = np.array([a.explained for a in axes])
     return vecs, cols, model, signs, explained
