@@ -124,3 +124,20 @@ def test_compacted_log_reads_the_same(spark, small_dir, tmp_dir):
     t = typed_tunings(read_tunings(spark, small_dir)).where("program_id IS NOT NULL")
     want = t.groupBy("program_id").agg(F.count(F.lit(1)).alias("records"))
     assert {r.program_id: r.records for r in after.collect()} == {r.program_id: r.records for r in want.collect()}
+
+
+def test_telecast_starts_parse_both_date_spellings(spark):
+    import datetime as dt
+
+    # Made-up telecast rows covering each date spelling and malformed values.
+    rows = [
+        (1, 10, "2026-09-07", "20:30:00"),
+        (2, 20, "09/08/2026", "06:00:00"),
+        (3, 30, "2026-13-40", "20:30:00"),
+        (4, 40, "2026-09-07", "8pm"),
+        (5, 50, "", "20:30:00"),
+        (6, 60, "2026-09-07", "25:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "program_id long, telecast_key long, broadcast_date string, start_time string")
+    got = {r.program_id: r.start for r in jobs.telecast_starts(df).collect()}
+    assert got == {1: dt.datetime(2026, 9, 7, 20, 30), 2: dt.datetime(2026, 9, 8, 6, 0)}
