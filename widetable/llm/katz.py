@@ -16,22 +16,30 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widetable.llm.tables import saved
 
 GOOD_TURING = 5
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 1_000_000
 BUCKET_TOKENS = 2_000_000
 
-START, END = np.int64(1), np.int64(2)  # before the first word, and after the last
+END = 2  # the hash of the token after the last word
+START = 1  # the history of the first word; word numbers begin above it
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    flat = np.concatenate(values) if values else np.empty(0)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, kind))
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed array: all first bytes, then all second bytes and so on."""
+    flat = np.ascontiguousarray(values).ravel()
+    planes = flat.view(np.uint8).reshape(-1, flat.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack(blob: pa.Scalar, kind=np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(blob.as_py()), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,22 +51,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
         name = int.from_bytes(np.random.default_rng().bytes(8), "little", signed=True)
         key = pa.concat_arrays(keys)
-        return pa.record_batch([
-            pa.array([name]), pa.ListArray.from_arrays(pa.array([0, len(key)], pa.int32()), key),
-            _lists([np.array(held)], pa.bool_()), _lists([np.array(sizes)], pa.int32()),
-            _lists([words], pa.int64()), _lists([codes.astype(np.int32)], pa.int32()),
-        ], names=["block", "keys", "held_out", "sizes", "words", "codes"])
+        packed = [np.array(held), np.array(sizes), words, codes.astype(np.int32)]
+        return pa.record_batch(
+            [pa.array([name]), pa.ListArray.from_arrays(pa.array([0, len(key)], pa.int32()), key),
+             *[pa.array([_pack(x)]) for x in packed]],
+            names=["block", "keys", "held_out", "sizes", "words", "codes"],
+        )
 
     for batch in batches:
         for i, text in enumerate(batch.column(2)):
             words = (text.as_py() or "").encode("utf-8").lower().split()
-            hashes = np.array([*map(xxhash.xxh3_64_intdigest, words), 0], np.uint64).view(np.int64)
-            hashes[-1] = END
             keys.append(batch.column(0).slice(i, 1))
             held.append(batch.column(1)[i].as_py())
-            sizes.append(len(hashes))
-            tokens.append(hashes)
-            count += len(hashes)
+            sizes.append(len(words) + 1)
+            tokens.append(np.array([*map(xxhash.xxh3_64_intdigest, words), END], np.uint64))
+            count += len(words) + 1
             if count >= BLOCK_TOKENS:
                 yield block()
                 keys, held, sizes, tokens, count = [], [], [], [], 0
@@ -66,69 +73,69 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _spread(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts entries by bucket, and the bounds of each bucket in it."""
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+def _bounds(bucket: np.ndarray, buckets: int) -> np.ndarray:
+    return np.searchsorted(bucket, np.arange(buckets + 1))
 
 
 def _requests(block: int, bucket: np.ndarray, buckets: int, columns: dict) -> pa.RecordBatch:
-    order, bounds = _spread(bucket, buckets)
+    """One row per bucket in use. ``bucket`` and the columns are sorted by bucket."""
+    bounds = _bounds(bucket, buckets)
     used = np.flatnonzero(np.diff(bounds))
-    cut = lambda x: [x[order[bounds[b] : bounds[b + 1]]] for b in used]
-    arrays = [_lists(cut(x), kind) for x, kind in columns.values()]
     return pa.record_batch(
-        [pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()), *arrays],
+        [pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()),
+         *[pa.array([_pack(x[bounds[b] : bounds[b + 1]]) for b in used]) for x in columns.values()]],
         names=["bucket", "block", *columns],
     )
 
 
-class _Block:
-    """The arrays of one row of the block table."""
-
-    def __init__(self, row: dict):
-        self.name, self.keys = row["block"].as_py(), row["keys"].values
-        flat = lambda name: row[name].values.to_numpy(zero_copy_only=False)
-        self.held, self.sizes = flat("held_out"), flat("sizes")
-        self.words, self.codes = flat("words"), flat("codes")
-        self.training = ~np.repeat(self.held, self.sizes)
-
-    def word_bucket(self, buckets: int) -> np.ndarray:
-        return (_mix(self.words, 0) % np.uint64(buckets)).astype(np.int64)
-
-    def bigrams(self):
-        """Distinct (history, word) codes, history -1 at the start, and each token's bigram."""
-        before = np.concatenate([[-1], self.codes[:-1]])
-        before[np.concatenate([[0], np.cumsum(self.sizes)[:-1]])] = -1
-        pair = (before + 1) * np.int64(len(self.words)) + self.codes
-        pairs, token = np.unique(pair, return_inverse=True)
-        return pairs // len(self.words) - 1, pairs % len(self.words), token
+def _answers(row: dict, name: str, kinds: dict) -> list[np.ndarray]:
+    """The answers of all buckets in bucket order, by column."""
+    order = sorted(row[name].values, key=lambda x: x["bucket"].as_py())
+    return [np.concatenate([_unpack(x[c], kind) for x in order]) for c, kind in kinds.items()]
 
 
 def _mix(x: np.ndarray, y) -> np.ndarray:
     """A 64-bit hash of two 64-bit values."""
-    z = x.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    z = (z ^ (z >> np.uint64(31))) + np.asarray(y, np.int64).view(np.uint64)
+    z = x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    z = (z ^ (z >> np.uint64(31))) + np.asarray(y).astype(np.uint64)
     z = z * np.uint64(0xBF58476D1CE4E5B9)
     return z ^ (z >> np.uint64(29))
 
 
+class _Block:
+    """One block with what the word table says about its words."""
+
+    def __init__(self, row: dict, share: int, buckets: int):
+        self.name, self.keys = row["block"].as_py(), row["keys"].values
+        self.held, self.sizes = _unpack(row["held_out"], np.bool_), _unpack(row["sizes"])
+        codes = _unpack(row["codes"], np.int32).astype(np.int64)
+        self.codes, self.training = codes, ~np.repeat(self.held, self.sizes)
+        self.counts, self.numbers = _answers(row, "word_answers", {"totals": np.int64, "numbers": np.int64})
+        # Distinct pairs of history and word, sorted by bucket, and each token's pair.
+        n, starts = len(self.counts), np.cumsum(self.sizes) - self.sizes
+        before = np.concatenate([[n], codes[:-1]])
+        before[starts] = n
+        pairs, token = np.unique(before * n + codes, return_inverse=True)
+        names = np.append(self.numbers, START)
+        followed = np.append(self.counts, self.counts[codes[self.sizes[0] - 1]])
+        history, word = pairs // n, pairs % n
+        spread = 1 + followed[history] // share
+        salt = _mix(self.numbers[word], 1) % spread.astype(np.uint64)
+        bucket = ((_mix(names[history], 2) + salt) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.starts, self.token, self.bucket = starts, place[token], bucket[order]
+        self.word, self.spread = word[order], spread[order] > 1
+        self.history, self.followed = names[history[order]], followed[history[order]]
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
             yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
-def _answer(row: dict, name: str, bucket: np.ndarray, buckets: int, kind=np.int64) -> np.ndarray:
-    """The answers of all buckets, put back into the order of the block's requests."""
-    order, bounds = _spread(bucket, buckets)
-    out = np.empty(len(bucket), kind)
-    for x in row["answers"].values:
-        b = x["bucket"].as_py()
-        out[order[bounds[b] : bounds[b + 1]]] = x[name].values.to_numpy()
-    return out
-
-
 def discounts(of_counts: list[int]) -> np.ndarray:
     """Factors for counts 0 .. ``GOOD_TURING`` from the numbers of n-grams seen once, twice, ...
 
@@ -161,19 +168,68 @@ class _WordModel:
         return np.where(counts > 0, _discounted(counts, self.factors) / self.total, self.unseen)
 
 
-def _of_counts(table: DataFrame) -> list[int]:
+def _of_counts(total: np.ndarray) -> np.ndarray:
+    """Numbers of n-grams seen once, twice, ... up to one more than are discounted."""
+    return np.bincount(np.minimum(total, GOOD_TURING + 2), minlength=GOOD_TURING + 3)[1:-1]
+
+
+def _report(table: DataFrame) -> list[int]:
     """Sums over all buckets of the statistics that each bucket reports."""
-    rows = table.filter("block is null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col"))
-    return [int(x[1]) for x in sorted(rows.collect())]
+    rows = table.select(F.posexplode("report")).groupBy("pos").agg(F.sum("col")).collect()
+    return [int(x[1]) for x in sorted(rows)]
 
 
-def _with_answers(blocks: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+def _with_answers(blocks: DataFrame, table: DataFrame, name: str, *columns: str) -> DataFrame:
     answers = table.filter("block is not null").groupBy("block").agg(
-        F.collect_list(F.struct("bucket", *columns)).alias("answers")
+        F.collect_list(F.struct("bucket", *columns)).alias(name)
     )
     return blocks.join(answers, "block")
 
 
+def _answer_table(asked: pa.Table, columns: dict, sizes: list[int], report: list, **more) -> pa.Table:
+    """A row of packed answers per asking block, and one row with the bucket's statistics."""
+    ends = np.cumsum(sizes)[:-1]
+    n, bucket = len(asked), asked["bucket"][0].as_py()
+    return pa.table({
+        "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()),
+        "bucket": pa.array([bucket] * (n + 1), pa.int32()),
+        "report": pa.array([None] * n + [report], pa.list_(pa.int64())),
+        **{c: pa.array([*[_pack(x) for x in (np.split(v, ends) if isinstance(v, np.ndarray) else v)], None], pa.binary())
+           for c, v in columns.items()},
+        **{c: pa.array([None] * n + [_pack(v)], pa.binary()) for c, v in more.items()},
+    })
+
+
+def _count_words(buckets: int):
+    def count(asked: pa.Table) -> pa.Table:
+        parts = [_unpack(x, np.uint64) for x in asked["words"]]
+        words, place = np.unique(np.concatenate(parts), return_inverse=True)
+        total = np.bincount(place, np.concatenate([_unpack(x) for x in asked["counts"]])).astype(np.int64)
+        number = START + 1 + asked["bucket"][0].as_py() + buckets * np.arange(len(words))
+        report = [int(total.sum()), int((total > 0).sum()), *_of_counts(total).tolist()]
+        return _answer_table(
+            asked, {"totals": total[place], "numbers": number[place]}, list(map(len, parts)), report)
+
+    return count
+
+
+def _count_pairs(asked: pa.Table) -> pa.Table:
+    kinds = {"histories": np.int64, "words": np.int64, "counts": np.int32, "lower": np.float32, "spread": np.bool_}
+    sizes = [len(_unpack(x, np.bool_)) for x in asked["spread"]]
+    flat = {c: np.concatenate([_unpack(x, kind) for x in asked[c]]) for c, kind in kinds.items()}
+    _, first, place = np.unique(
+        _mix(flat["histories"], flat["words"]), return_index=True, return_inverse=True)
+    total = np.bincount(place, flat["counts"]).astype(np.int64)
+    names, of_pair = np.unique(flat["histories"][first], return_inverse=True)
+    ranks = [np.bincount(of_pair, total == r) for r in range(1, GOOD_TURING + 1)]
+    sums = np.stack([*ranks, np.bincount(of_pair, flat["lower"][first] * (total > 0))], axis=1)
+    wide = np.unique(of_pair[flat["spread"][first]])
+    own = [np.unique(of_pair[x]) for x in np.split(place, np.cumsum(sizes)[:-1])]
+    return _answer_table(
+        asked, {"totals": total[place], "sums": [sums[x].astype(np.float32) for x in own]}, sizes,
+        _of_counts(total).tolist(), wide=names[wide], wide_sums=sums[wide])
+
+
 def katz_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
     """One row per row of ``docs``: ``key``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability under add-0.1 word counts) and
@@ -185,144 +241,79 @@ def katz_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", held_o
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)), F.col(text))
-    blocks = saved(rows.mapInArrow(
-        _blocks, f"block long, keys array<{kind}>, held_out array<boolean>, sizes array<int>, "
-                 "words array<long>, codes array<int>"), "lm-blocks")
-    size = blocks.agg(F.sum(F.size("codes"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_TOKENS
+    blocks = saved(rows.mapInArrow(_blocks, f"block long, keys array<{kind}>, held_out binary, "
+                                            "sizes binary, words binary, codes binary"), "lm-blocks")
+    buckets = 1 + blocks.count() * BLOCK_TOKENS // BUCKET_TOKENS
 
     def ask_words(batches):
         for row in _rows(batches):
-            x = _Block(row)
-            count = np.bincount(x.codes[x.training], minlength=len(x.words))
-            yield _requests(x.name, x.word_bucket(buckets), buckets, {
-                "words": (x.words, pa.int64()), "counts": (count, pa.int32())})
-
-    def count_words(asked: pa.Table) -> pa.Table:
-        asked = asked.combine_chunks()
-        words = np.concatenate([x.values.to_numpy() for x in asked["words"]])
-        counts = np.concatenate([x.values.to_numpy() for x in asked["counts"]])
-        _, place = np.unique(words, return_inverse=True)
-        total = np.bincount(place, counts).astype(np.int64)
-        found = np.bincount(np.minimum(total, GOOD_TURING + 2), minlength=GOOD_TURING + 3)
-        ends = np.cumsum([len(x) for x in asked["words"]])[:-1]
-        report = np.array([total.sum(), (total > 0).sum(), *found[1 : GOOD_TURING + 2]])
-        return pa.table({
-            "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()),
-            "bucket": pa.array([asked["bucket"][0].as_py()] * (len(asked) + 1), pa.int32()),
-            "totals": _lists([*np.split(total[place], ends), report], pa.int64()),
-        })
-
-    asked = blocks.mapInArrow(ask_words, "bucket int, block long, words array<long>, counts array<int>")
+            words, codes = _unpack(row["words"], np.uint64), _unpack(row["codes"], np.int32)
+            training = ~np.repeat(_unpack(row["held_out"], np.bool_), _unpack(row["sizes"]))
+            count = np.bincount(codes[training], minlength=len(words))
+            bucket = (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            yield _requests(row["block"].as_py(), bucket, buckets, {"words": words, "counts": count})
+
+    asked = blocks.mapInArrow(ask_words, "bucket int, block long, words binary, counts binary")
     word_table = saved(asked.groupBy("bucket").applyInArrow(
-        count_words, "block long, bucket int, totals array<long>"), "lm-words")
-    tokens, words, *seen = _of_counts(word_table) or [0] * (GOOD_TURING + 3)
+        _count_words(buckets), "block long, bucket int, report array<long>, totals binary, numbers binary"),
+        "lm-words")
+    tokens, words, *seen = _report(word_table) or [0] * (GOOD_TURING + 3)
     model = _WordModel(seen, tokens, words)
     share = max(1, tokens // buckets)  # a history with more tokens is spread over several buckets
-
-    def pair_bucket(x: _Block, counts: np.ndarray, history: np.ndarray, word: np.ndarray):
-        """Bucket of each bigram, and whether its history is spread."""
-        spread = 1 + _history_counts(x, counts, history) // share
-        salt = _mix(x.words[word], 1) % spread.astype(np.uint64)
-        name = _mix(_history_names(x, history), 2)
-        return ((name + salt) % np.uint64(buckets)).astype(np.int64), spread > 1
+    known = _with_answers(blocks.drop("words"), word_table, "word_answers", "totals", "numbers")
 
     def ask_pairs(batches):
         for row in _rows(batches):
-            x = _Block(row)
-            counts = _answer(row, "totals", x.word_bucket(buckets), buckets)
-            history, word, token = x.bigrams()
-            bucket, spread = pair_bucket(x, counts, history, word)
-            yield _requests(x.name, bucket, buckets, {
-                "histories": (_history_names(x, history), pa.int64()),
-                "words": (x.words[word], pa.int64()),
-                "counts": (np.bincount(token[x.training], minlength=len(word)), pa.int32()),
-                "lower": (model.probability(counts)[word].astype(np.float32), pa.float32()),
-                "spread": (spread, pa.bool_()),
+            x = _Block(row, share, buckets)
+            yield _requests(x.name, x.bucket, buckets, {
+                "histories": x.history, "words": x.numbers[x.word],
+                "counts": np.bincount(x.token[x.training], minlength=len(x.word)).astype(np.int32),
+                "lower": model.probability(x.counts)[x.word].astype(np.float32), "spread": x.spread,
             })
 
-    def count_pairs(asked: pa.Table) -> pa.Table:
-        flat = {c: np.concatenate([x.values.to_numpy(zero_copy_only=False) for x in asked[c]])
-                for c in ("histories", "words", "counts", "lower", "spread")}
-        _, first, place = np.unique(_mix(flat["histories"], flat["words"]), return_index=True, return_inverse=True)
-        total = np.bincount(place, flat["counts"]).astype(np.int64)
-        names, of_pair = np.unique(flat["histories"][first], return_inverse=True)
-        of_rank = [np.bincount(of_pair, total == r) for r in range(1, GOOD_TURING + 1)]
-        below = np.bincount(of_pair, flat["lower"][first] * (total > 0))
-        stats = np.stack([*of_rank, below], axis=1)
-        found = np.bincount(np.minimum(total, GOOD_TURING + 2), minlength=GOOD_TURING + 3)
-        wide = np.unique(of_pair[flat["spread"][first]])
-        blocks_, totals, sums, start = asked["block"].to_pylist(), [], [], 0
-        for x in asked["words"]:
-            part = place[start : start + len(x)]
-            start += len(x)
-            totals.append(total[part])
-            sums.append(stats[np.unique(of_pair[part])].ravel())
-        return pa.table({
-            "block": pa.array([*blocks_, None], pa.int64()),
-            "bucket": pa.array([asked["bucket"][0].as_py()] * (len(blocks_) + 1), pa.int32()),
-            "totals": _lists([*totals, found[1 : GOOD_TURING + 2]], pa.int64()),
-            "sums": _lists([*sums, stats[wide].ravel()], pa.float32()),
-            "wide": _lists([np.empty(0, np.int64)] * len(blocks_) + [names[wide]], pa.int64()),
-        })
-
-    known = _with_answers(blocks, word_table, "totals")
-    asked = known.mapInArrow(ask_pairs, "bucket int, block long, histories array<long>, words array<long>, "
-                                        "counts array<int>, lower array<float>, spread array<boolean>")
+    asked = known.mapInArrow(ask_pairs, "bucket int, block long, histories binary, words binary, "
+                                        "counts binary, lower binary, spread binary")
     pair_table = saved(asked.groupBy("bucket").applyInArrow(
-        count_pairs, "block long, bucket int, totals array<long>, sums array<float>, wide array<long>"), "lm-pairs")
-    factors = discounts(_of_counts(pair_table) or [0] * (GOOD_TURING + 1))
+        _count_pairs, "block long, bucket int, report array<long>, totals binary, sums binary, "
+                      "wide binary, wide_sums binary"), "lm-pairs")
+    factors = discounts(_report(pair_table) or [0] * (GOOD_TURING + 1))
     wide: dict[int, np.ndarray] = {}
-    for r in pair_table.filter("block is null and size(wide) > 0").select("wide", "sums").collect():
-        for name, sums in zip(r.wide, np.array(r.sums, float).reshape(len(r.wide), -1)):
-            wide[name] = wide.get(name, 0) + sums  # two entries per bucket at most, on average
+    for r in pair_table.filter("block is null").select("wide", "wide_sums").toArrow().to_pylist():
+        sums = _unpack(pa.scalar(r["wide_sums"]), np.float64).reshape(-1, GOOD_TURING + 1)
+        for name, own in zip(_unpack(pa.scalar(r["wide"])).tolist(), sums):
+            wide[name] = wide.get(name, 0) + own  # two entries per bucket at most, on average
 
     def score(batches):
         for row in _rows(batches):
-            x = _Block(row)
-            counts = _answer(row, "totals", x.word_bucket(buckets), buckets)
-            history, word, token = x.bigrams()
-            bucket, _ = pair_bucket(x, counts, history, word)
-            order, bounds = _spread(bucket, buckets)
-            names = _history_names(x, history)
-            total = np.empty(len(word), np.int64)
-            sums = np.empty((len(word), GOOD_TURING + 1))
-            for a in row["pair_answers"].values:
-                b = a["bucket"].as_py()
-                own = order[bounds[b] : bounds[b + 1]]
-                total[own] = a["totals"].values.to_numpy()
-                _, place = np.unique(names[own], return_inverse=True)
-                sums[own] = a["sums"].values.to_numpy().reshape(-1, GOOD_TURING + 1)[place]
-            for name in set(wide) & set(names.tolist()):
-                sums[names == name] = wide[name]
-            lower = model.probability(counts)
-            chance = backoff_probability(
-                total, _history_counts(x, counts, history), lower[word], sums, factors)
-            base = np.log10((counts + 0.1) / (tokens + 0.1 * (words + 1)))
-            starts = np.cumsum(x.sizes) - x.sizes
-            per_text = lambda v: np.add.reduceat(v, starts)
+            x = _Block(row, share, buckets)
+            total, sums = _answers(row, "pair_answers", {"totals": np.int64, "sums": np.float32})
+            # Within a bucket, the sums come once per history in the order of the histories' numbers.
+            sums = sums.reshape(-1, GOOD_TURING + 1)[_numbered(x.bucket, x.history)].astype(np.float64)
+            for name in np.unique(x.history[x.spread]).tolist():
+                sums[x.history == name] = wide[name]
+            lower = model.probability(x.counts)
+            chance = backoff_probability(total, x.followed, lower[x.word], sums, factors)
+            base = np.log10((x.counts + 0.1) / (tokens + 0.1 * (words + 1)))
+            per_text = lambda v: pa.array(np.add.reduceat(v, x.starts))
             yield pa.record_batch([
-                x.keys, pa.array(x.held), pa.array(x.sizes, pa.int64()),
-                pa.array(per_text((counts > 0)[x.codes].astype(np.int64))),
-                pa.array(np.full(len(starts), tokens, np.int64)),
-                pa.array(per_text(base[x.codes])), pa.array(per_text(np.log10(chance)[token])),
+                x.keys, pa.array(x.held), pa.array(x.sizes),
+                per_text((x.counts > 0)[x.codes].astype(np.int64)),
+                pa.array(np.full(len(x.starts), tokens, np.int64)),
+                per_text(base[x.codes]), per_text(np.log10(chance)[x.token]),
             ], names=[key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = pair_table.filter("block is not null").groupBy("block").agg(
-        F.collect_list(F.struct("bucket", "totals", "sums")).alias("pair_answers"))
-    return known.join(answers, "block").mapInArrow(
+    return _with_answers(known, pair_table, "pair_answers", "totals", "sums").mapInArrow(
         score, f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 
 
-def _history_names(x: _Block, history: np.ndarray) -> np.ndarray:
-    return np.where(history < 0, START, x.words[history])
-
-
-def _history_counts(x: _Block, counts: np.ndarray, history: np.ndarray) -> np.ndarray:
-    """Training tokens that follow each history: as many as the word has itself, and at the start
-    as many as there are ends."""
-    return np.where(history < 0, counts[np.searchsorted(x.words, END)], counts[history])
+def _numbered(bucket: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """The place of each pair among the distinct pairs, sorted by bucket and then by history."""
+    order = np.lexsort((history, bucket))
+    new = (np.diff(bucket[order]) != 0) | (np.diff(history[order]) != 0)
+    out = np.zeros(len(order), np.int64)
+    out[order[1:]] = np.cumsum(new)
+    return out
 
 
 def backoff_probability(
