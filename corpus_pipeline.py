@@ -34,7 +34,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with the byte spans they stand for."""
-    return pieces.encode_documents(docs, tokenizer_model()).select("doc_id", "ids", "starts", "ends")
+    texts = docs.select("doc_id", "text")
+    return pieces.encode_documents(texts, tokenizer_model()).drop("text")
 
 
 STAGES = [

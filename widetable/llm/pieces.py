@@ -15,16 +15,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"  # stands for a space inside pieces
 
-# Distinct words whose pieces one Python worker keeps at hand, and characters encoded together.
+# Distinct words whose pieces one Python worker keeps at hand; characters and texts taken together.
 CACHED_WORDS = 500_000
 CHUNK_CHARS = 1_000_000
+CHUNK_TEXTS = 500
 
 
 class CharacterMap:
@@ -80,6 +83,8 @@ class PieceEncoder:
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+") if apart and bpe and not special else None
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
         self.decimals = list(map(str, range(len(pieces))))
+        size = {spec.pieces[0].BYTE: lambda p: 1, spec.pieces[0].UNKNOWN: lambda p: 0}
+        self.lengths = np.array([size.get(p.type, lambda p: len(p.piece.encode()))(p) for p in spec.pieces])
 
     def normalize(self, text: str) -> tuple[str, np.ndarray | None]:
         """Normalised text, and for each of its UTF-8 bytes and the end the byte offset in
@@ -150,32 +155,21 @@ class PieceEncoder:
     def spans(self, text: str, ids: list[int]) -> np.ndarray:
         """The bytes ``[start, end)`` of the original UTF-8 text behind each of its pieces. The
         added first space has no bytes; bytes that normalisation drops belong to the piece before."""
+        data = text.encode("utf-8")
         normal, origin = self.normalize(text)
-        data = normal.encode("utf-8")
         if origin is None:
-            first = np.array([c & 0xC0 != 0x80 for c in data], bool)
-            width = np.ones(len(data), np.int64)
-            if self.rules.escape_whitespaces:
-                for m in re.finditer(re.escape(SPACE.encode()), data):
-                    width[m.start() + 1 : m.end()] = 0
-                literal = [m.start() for m in re.finditer(SPACE, " " * bool(self.rules.add_dummy_prefix and text) + text)]
-                if literal:
-                    chars = np.flatnonzero(first)
-                    for c in literal:
-                        width[chars[c] : chars[c] + 3] = 1
-            if text and self.rules.add_dummy_prefix:
-                width[0] = 0
-            origin = np.concatenate([[0], np.cumsum(width)])
-        pieces, at, ends = self.plain, 0, []
-        for i in ids:
-            if pieces.is_byte(i):
-                at += 1
-            elif i == pieces.unk_id():
-                at += len(data[at:].decode("utf-8")[0].encode())
-            else:
-                at += len(pieces.id_to_piece(i).encode())
-            ends.append(at)
-        bounds = np.array([0, *ends])
+            added = int(bool(text) and self.rules.add_dummy_prefix)
+            source = np.frombuffer(b" " * added + data, np.uint8)
+            grown = len(SPACE.encode()) if self.rules.escape_whitespaces else 1
+            origin = np.repeat(np.arange(len(source)), np.where(source == ord(" "), grown, 1))
+            origin = np.maximum(np.append(origin, len(source)) - added, 0)
+        lengths = self.lengths[ids]
+        if (lengths == 0).any():  # unknown characters, one piece each
+            rest = normal.encode("utf-8")
+            for i in np.flatnonzero(lengths == 0):
+                at = int(lengths[:i].sum())
+                lengths[i] = 1 + sum(rest[at] >= x for x in (0xC0, 0xE0, 0xF0))
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
         return np.stack([origin[bounds[:-1]], origin[bounds[1:]]], axis=1)
 
     def digests(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
@@ -208,19 +202,28 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("struct<ids:array<int>,starts:array<int>,ends:array<int>>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder, texts = _encoder(model.value), texts.fillna("")
-        ids = list(encoder.encode(texts))
-        spans = [encoder.spans(t, i) for t, i in zip(texts, ids)]
-        return pd.DataFrame(
-            {"ids": ids, "starts": [s[:, 0] for s in spans], "ends": [s[:, 1] for s in spans]}
-        )
-
-    kept = [docs[c] for c in docs.columns if c not in ("ids", "starts", "ends")]
-    return docs.select(*kept, encode(docs[text]).alias("pieces")).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "starts", "ends")], "pieces.*"
-    )
+    names = ["ids", "starts", "ends"]
+    kept = [c for c in docs.columns if c not in names]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model.value)
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK_TEXTS):
+                part = batch.slice(at, CHUNK_TEXTS)
+                texts = [t or "" for t in part.column(len(kept)).to_pylist()]
+                ids = list(encoder.encode(texts))
+                spans = np.concatenate([encoder.spans(t, i) for t, i in zip(texts, ids)])
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                flat = [np.concatenate(ids), spans[:, 0], spans[:, 1]]
+                yield pa.record_batch(
+                    [*part.columns[:-1], *[pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in flat]],
+                    names=[*kept, *names],
+                )
+
+    schema = docs.select(*kept).schema
+    for name in names:
+        schema = schema.add(name, ArrayType(IntegerType()))
+    return docs.select(*kept, docs[text].alias("encoded text")).mapInArrow(encode, schema)
 
 
 def piece_digests(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:

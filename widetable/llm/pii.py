@@ -148,7 +148,7 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
                     value = texts[n][start + a : start + b]
                     left = start + a + len(value) - len(value.lstrip(" .,;:()\n"))
                     right = start + a + len(value.rstrip(" .,;:(\n"))
-                    span = _checked(KINDS[tags[row, a] - 1], texts[n], left, right)
+                    span = left < right and _checked(KINDS[tags[row, a] - 1], texts[n], left, right)
                     if span:
                         found[n].append((min(a, WINDOW - b), span))
     return [_without_overlaps(x) for x in found]

@@ -125,13 +125,13 @@ def _counts(text: Column) -> Column:
     )
 
 
-def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``quality``: counts, measures and the verdicts.
+def quality_of(text: Column) -> Column:
+    """Struct of the counts of ``text`` and the verdicts on it.
 
-    ``quality.base_failed`` is true beyond ``BASE_LIMITS``; ``quality.kept`` is true if no limit
-    of either table fails. A null text counts as empty and fails for want of words.
+    ``base_failed`` is true beyond ``BASE_LIMITS``; ``kept`` is true if no limit of either table
+    fails. A null text counts as empty and fails for want of words.
     """
-    c = let(F.coalesce(docs[text], F.lit("")), _counts)
+    c = let(F.coalesce(text, F.lit("")), _counts)
 
     def judged(c: Column) -> Column:
         w, lines = c["w"], c["l"]
@@ -166,10 +166,14 @@ def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             (~fails(BASE_LIMITS + STYLE_LIMITS)).alias("kept"),
         )
 
-    return docs.withColumn("quality", let(c, judged))
+    return let(c, judged)
+
+
+def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the column ``quality`` of ``quality_of``, in place of any of that name."""
+    return docs.withColumn("quality", quality_of(docs[text]))
 
 
 def filter_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every limit, with their columns unchanged."""
-    measured = quality_measures(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
-    return measured.filter("quality.kept").select("row.*")
+    return docs.filter(quality_of(docs[text])["kept"])
