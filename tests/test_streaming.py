@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from widetable.operators.viewing import typed_tunings
 from widetable.sources import read_tunings
-from widetable.sources.deliveries import load_deliveries, load_delivery, read_loaded
+from widetable.sources.deliveries import load_deliveries, read_loaded, write_batch
 from widetable.streaming import jobs
 
 
@@ -70,19 +70,15 @@ def test_program_totals_stream_resumes(spark, small_dir, tmp_dir):
 
 
 def test_incremental_load_is_idempotent_and_resumable(spark, small_dir, tmp_dir):
-    paths = _parts(spark, small_dir, os.path.join(tmp_dir, "deliveries"))
+    paths = _parts(spark, small_dir, os.path.join(tmp_dir, "deliveries", "day=1"))
     table = os.path.join(tmp_dir, "typed")
     load_deliveries(spark, paths[:1], table)
-    # A stop after writing a delivery's rows but before its commit: readers must not see it.
-    spark.read.parquet(paths[1])
-    from widetable.sources.deliveries import delivery_id
-
-    typed_tunings(spark.read.parquet(paths[1])).write.parquet(f"{table}/data/delivery={delivery_id(paths[1])}")
-    partial = read_loaded(spark, table).count()
-    assert partial == spark.read.parquet(paths[0]).count()
-    load_deliveries(spark, paths, table)
-    load_deliveries(spark, paths, table)
-    load_delivery(spark, paths[2], table)  # the same delivery processed twice
+    write_batch(spark, paths[1:2], table)  # stopped before its commit: readers must not see it
+    assert read_loaded(spark, table).count() == spark.read.parquet(paths[0]).count()
+    # The rest comes with the whole folder, and again under another spelling of its path.
+    folder = os.path.join(tmp_dir, "deliveries")
+    assert len(load_deliveries(spark, [folder], table)) == len(paths) - 1
+    assert load_deliveries(spark, [f"file:{folder}/", paths[0]], table) == []
     expected = typed_tunings(read_tunings(spark, small_dir))
     assert _multiset(read_loaded(spark, table)) == _multiset(expected)
 

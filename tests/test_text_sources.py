@@ -21,5 +21,5 @@ def test_tsv_reads_header_and_keeps_quotes(spark, tmp_dir):
     assert all(t == "string" for _, t in df.dtypes)
     rows = sorted(tuple(r) for r in df.collect())
     assert rows[0] == ("1", "10", 'O\'Brennan\'s "Table', "pilot")
-    assert rows[1][3] is None  # an empty trailing field reads as null through the CSV reader
+    assert rows[1][3] == ""
     assert read_lines(spark, path).count() == len(lines)

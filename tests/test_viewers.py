@@ -42,19 +42,18 @@ def test_conflicting_latest_rows_are_kept_and_flagged(spark):
     assert by == [(1, 2.0, True), (1, 3.0, True), (2, 5.0, False)]
 
 
-def test_person_table_upserts_new_days_only(spark, odd_dir, tmp_dir):
+def test_person_table_takes_up_every_delivery_once(spark, odd_dir, tmp_dir):
     import os
 
-    from widetable.sources.person_table import current_version, upsert_days
+    from widetable.sources.person_table import read_current, upsert_days
 
     v = read_viewers(spark, odd_dir)
-    days = sorted(r[0] for r in v.select("as_of_date").distinct().collect())
     table = os.path.join(tmp_dir, "persons")
-    half = v.where(F.col("as_of_date").isin(days[: len(days) // 2]))
-    upsert_days(spark, half, table)
-    assert current_version(spark, table) == 0
-    upsert_days(spark, half, table)  # the same days again: nothing to apply
-    assert current_version(spark, table) == 0
-    final = upsert_days(spark, v, table)
-    assert current_version(spark, table) == 1
-    assert _rows(final) == _rows(latest_persons(v))
+    # Two files that both hold rows of every day, the first delivered twice.
+    first, second = (v.where(F.pmod("household_id", F.lit(2)) == i) for i in (0, 1))
+    upsert_days(spark, first, table)
+    upsert_days(spark, first, table)
+    assert _rows(read_current(spark, table)) == _rows(latest_persons(first))
+    # A run that stopped before it logged its version leaves a folder that nobody reads.
+    latest_persons(v).limit(1).write.parquet(os.path.join(table, "version-stopped"))
+    assert _rows(upsert_days(spark, second, table)) == _rows(latest_persons(v))

@@ -13,6 +13,7 @@ from widetable.sources import read_household_wide, read_tunings, table_path
 from widetable.sources.text import read_csv, write_csv
 from widetable.operators.viewing import typed_tunings
 from widetable.operators import relational
+from widetable.plans.viewing import star
 
 ID = "household_id"
 SPARSE_THRESHOLD = 200_000
@@ -327,6 +328,19 @@ def segment_viewing_profile(spark: SparkSession, data_dir: str, k: int = SEGMENT
     )
 
 
+def segment_daypart_mix(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
+    """Share of each segment's live minutes by daypart, over the viewing star."""
+    seg = relational.prepare_dimension(household_segmentation(spark, data_dir, k).select(ID, "cluster").distinct())
+    minutes = (
+        star(spark, data_dir).select(ID, "daypart", "live_mins").join(seg, ID)
+        .groupBy("cluster", "daypart").agg(F.coalesce(F.sum("live_mins"), F.lit(0.0)).alias("live_minutes"))
+    )
+    whole = minutes.groupBy("cluster").agg(F.nullif(F.sum("live_minutes"), F.lit(0.0)).alias("whole"))
+    return minutes.join(whole, "cluster").select(
+        "cluster", "daypart", "live_minutes", (F.col("live_minutes") / F.col("whole")).alias("share")
+    )
+
+
 def household_segment_profile(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
     """Per segment and attribute: the members' mean cleaned (unscaled) value, the panel mean and
     their difference, to name segments by what sets them apart.

@@ -31,6 +31,8 @@ ORACLE_SQL: dict[str, str] = {
     "telecast_rejected_lines": V.TELECAST_REJECTED_LINES_SQL,
     "telecast_text_ingest": V.TELECAST_TEXT_INGEST_SQL,
     "viewer_latest_snapshot": V.VIEWER_LATEST_SNAPSHOT_SQL,
+    "viewer_history": V.VIEWER_HISTORY_SQL,
+    "program_daypart_lift": V.PROGRAM_DAYPART_LIFT_SQL,
     "viewer_key_conflicts": V.VIEWER_KEY_CONFLICTS_SQL,
     "viewing_star_load": V.VIEWING_STAR_LOAD_SQL,
     "viewing_join_audit": V.VIEWING_JOIN_AUDIT_SQL,

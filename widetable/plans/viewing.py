@@ -189,7 +189,8 @@ def viewing_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "viewing_star_load")
     viewing.rejected_lines(read_telecast_lines(spark, data_dir)).write.parquet(f"{out}/rejected_lines")
     viewing_join_audit(spark, data_dir).write.parquet(f"{out}/join_audit")
-    return star(spark, data_dir)
+    build_star(*star_parts(spark, data_dir)).write.parquet(f"{out}/star")
+    return spark.read.parquet(f"{out}/star")
 
 
 # ----------------------------------------------------------------------------- reports
@@ -361,3 +362,67 @@ def person_viewing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("l"), F.lit(0.0)).alias("live_total"),
         F.coalesce(F.sum("l7"), F.lit(0.0)).alias("live7_total"),
     )
+
+
+def viewer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered person row with the days it was current, for point-in-time joins.
+
+    A row holds from its delivery day to the day before the person's next one (null: still current).
+    Exact repeats count once; different rows of one person and day are all kept and marked. The
+    ranges are worked out from each person's delivery days, so a late delivery simply splits one.
+    """
+    rows = read_viewers(spark, data_dir).distinct()
+    days = rows.groupBy(*viewing.PERSON_KEY, "as_of_date").agg((F.count("*") > 1).alias("conflict"))
+    later = F.lead("as_of_date").over(Window.partitionBy(*viewing.PERSON_KEY).orderBy("as_of_date"))
+    ranges = days.withColumn("valid_to", F.date_sub(later, 1))
+    return rows.join(ranges, [*viewing.PERSON_KEY, "as_of_date"]).select(
+        *rows.columns, F.col("as_of_date").alias("valid_from"), "valid_to", "conflict"
+    )
+
+
+def program_daypart_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per programme and daypart: live and live-plus-7 minutes and the lift between them."""
+    telecasts = viewing.parse_telecasts(read_telecast_lines(spark, data_dir))
+    dayparts = relational.prepare_dimension(telecasts.select(*viewing.TELECAST_KEY, "daypart"))
+    totals = (
+        tunings_typed_minutes(spark, data_dir).join(dayparts, viewing.TELECAST_KEY)
+        .groupBy("program_id", "daypart")
+        .agg(F.coalesce(F.sum("live_mins"), F.lit(0.0)).alias("live_total"),
+             F.coalesce(F.sum("live7_mins"), F.lit(0.0)).alias("live7_total"))
+    )
+    live, live7 = F.col("live_total"), F.col("live7_total")
+    return totals.select("*", (live7 - live).alias("lift7"), F.when(live != 0, live7 / live).alias("lift_ratio"))
+
+
+def program_episode_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airing of a programme: its viewers, and how many of them also viewed the airing before.
+
+    An airing is all telecasts of a programme with one start. Viewers are distinct persons, whatever
+    they watched of it; an airing that nobody viewed is listed too.
+    """
+    telecasts = viewing.parse_telecasts(read_telecast_lines(spark, data_dir))
+    starts = viewing.telecast_starts(telecasts).where("program_id IS NOT NULL").distinct()
+    order = Window.partitionBy("program_id").orderBy("start")
+    airings = starts.select("program_id", "start").distinct().withColumn(
+        "previous_start", F.lag("start").over(order)
+    )
+    person = ["household_id", "person_id"]
+    views = (
+        read_tunings(spark, data_dir).where("person_id IS NOT NULL")
+        .join(relational.prepare_dimension(starts), viewing.TELECAST_KEY)
+        .select("program_id", "start", *person).distinct()
+    )
+    with_previous = views.join(relational.prepare_dimension(airings), ["program_id", "start"])
+    before = views.select("program_id", F.col("start").alias("previous_start"), *person, F.lit(1).alias("seen"))
+    counts = with_previous.join(before, ["program_id", "previous_start", *person], "left").groupBy(
+        "program_id", "start").agg(F.count("*").alias("viewers"), F.count("seen").alias("returned"))
+    sizes = counts.select("program_id", F.col("start").alias("previous_start"), F.col("viewers").alias("base"))
+    return (
+        airings.join(counts, ["program_id", "start"], "left")
+        .join(sizes, ["program_id", "previous_start"], "left")
+        .select(
+            "program_id", "start", F.coalesce("viewers", F.lit(0)).alias("viewers"), "previous_start",
+            F.when(F.col("previous_start").isNotNull(), F.coalesce("returned", F.lit(0))).alias("returned"),
+            (F.coalesce("returned", F.lit(0)) / F.col("base")).alias("retention"),
+        )
+    )

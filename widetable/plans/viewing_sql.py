@@ -338,3 +338,28 @@ SELECT feature, value,
        CASE WHEN category_index < n - 1 THEN offset_ + category_index END::INTEGER AS vector_position
 FROM ci JOIN off USING (feature)
 """
+
+VIEWER_HISTORY_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM viewers),
+days AS (
+  SELECT household_id, person_id, as_of_date, count(*) > 1 AS conflict,
+    lead(as_of_date) OVER (PARTITION BY household_id, person_id ORDER BY as_of_date) AS later
+  FROM rows GROUP BY household_id, person_id, as_of_date
+)
+SELECT r.*, r.as_of_date AS valid_from, CAST(d.later - 1 AS DATE) AS valid_to, d.conflict
+FROM rows r JOIN days d USING (household_id, person_id, as_of_date)
+"""
+
+PROGRAM_DAYPART_LIFT_SQL = f"""
+WITH records AS ({TUNINGS_TYPED_MINUTES_SQL}), telecasts AS ({TELECAST_TEXT_INGEST_SQL}),
+totals AS (
+  SELECT r.program_id, t.daypart, coalesce(sum(live_mins), 0.0) AS live_total,
+    coalesce(sum(live7_mins), 0.0) AS live7_total
+  FROM records r JOIN telecasts t
+    ON r.program_id = t.program_id AND r.telecast_key = t.telecast_key
+  GROUP BY ALL
+)
+SELECT *, live7_total - live_total AS lift7,
+  CASE WHEN live_total <> 0 THEN live7_total / live_total END AS lift_ratio
+FROM totals
+"""

@@ -1,51 +1,45 @@
 """The current person table, kept up to date by upserting daily person deliveries.
 
-Each run merges the delivery days not yet applied into the latest version of the table and
-writes the result as a new version; the days are logged with that version only after it is
-written. Readers take the version named by the log, so a run stopped half way is invisible, and
-a day already applied is skipped, leaving the table unchanged.
+Each run merges the deliveries into the latest version of the table and writes the result to a
+fresh folder; a log then names that folder as the new version. Readers take the folder named by the
+log, so a run that stops half way is invisible and blocks nothing. Merging a delivery again changes
+no rows, and a second file for a day already merged adds what it holds.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetable.operators.viewing import latest_persons
 
 
-def _log(spark: SparkSession, table: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{table}/_days")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+def _latest(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """Version number and folder of the current table, from its log of one row per version."""
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/_versions")
+    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(log):
         return None
-    return spark.read.parquet(f"{table}/_days")
-
-
-def current_version(spark: SparkSession, table: str) -> int | None:
-    """The latest committed version of the person table (one aggregate over the small day log)."""
-    log = _log(spark, table)
-    return None if log is None else log.agg(F.max("version")).first()[0]
+    rows = spark.read.schema("version long, folder string").parquet(f"{table}/_versions")
+    last = rows.agg(F.max(F.struct("version", "folder")).alias("last")).select("last.*").first()
+    return None if last.version is None else (last.version, last.folder)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    v = current_version(spark, table)
-    return None if v is None else spark.read.parquet(f"{table}/version={v}")
+    """The current person table, or None before the first upsert."""
+    last = _latest(spark, table)
+    return None if last is None else spark.read.parquet(f"{table}/{last[1]}")
 
 
 def upsert_days(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
-    """Merge every delivery day not yet applied into the person table; return the current table."""
-    log = _log(spark, table)
-    new = deliveries if log is None else deliveries.join(
-        F.broadcast(log.select("as_of_date").distinct()), "as_of_date", "left_anti"
-    ).select(*deliveries.columns)
-    current = read_current(spark, table)
-    if new.limit(1).count() == 0:
-        return current if current is not None else latest_persons(deliveries.limit(0))
-    version = 0 if current is None else current_version(spark, table) + 1
-    latest_persons(new, current).write.parquet(f"{table}/version={version}")
-    new.select("as_of_date").distinct().withColumn("version", F.lit(version)).write.mode("append").parquet(
-        f"{table}/_days"
-    )
-    return spark.read.parquet(f"{table}/version={version}")
+    """Merge delivered person rows, of new and of known days, into the person table; return it."""
+    last = _latest(spark, table)
+    current = None if last is None else spark.read.parquet(f"{table}/{last[1]}")
+    folder = f"version-{uuid.uuid4().hex}"
+    latest_persons(deliveries, current).write.parquet(f"{table}/{folder}")
+    version = 0 if last is None else last[0] + 1
+    log = spark.createDataFrame([(version, folder)], "version long, folder string")
+    log.write.mode("append").parquet(f"{table}/_versions")
+    return spark.read.parquet(f"{table}/{folder}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -11,11 +12,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_tsv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Tab-separated text with a header line; every field stays a string; quotes are data."""
-    return (
-        spark.read.option("sep", "\t").option("header", True).option("quote", "")
-        .option("escape", "").option("mode", mode).csv(path)
+def read_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated text whose files start with the same header line.
+
+    Every field stays a string, an empty one included; quotes are data. Fields that a short line
+    lacks are null, and those beyond the header are left out. Lines equal to the header are not rows.
+    """
+    lines = spark.read.text(path)
+    header = lines.first()[0]
+    fields = F.split("value", "\t", -1)
+    names = header.split("\t")
+    return lines.where(F.col("value") != header).select(
+        *[F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(names)]
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetable.operators.viewing import parse_telecasts, typed_tunings
+from widetable.operators.viewing import parse_telecasts, telecast_starts, typed_tunings
 from widetable.session import new_output_dir
 from widetable.sources import TUNINGS_SCHEMA, read_telecast_lines, table_path
 from widetable.streaming.sinks import read_latest, run_update_stream, stream_source
@@ -134,27 +134,6 @@ def stream_sliding_report_counts(spark: SparkSession, data_dir: str) -> DataFram
     return read_window_counts(spark, out)
 
 
-def telecast_starts(telecasts: DataFrame) -> DataFrame:
-    """``(program_id, telecast_key, start)`` for telecasts whose date (yyyy-MM-dd or
-    MM/dd/yyyy) and time (HH:mm:ss) parse; the start is a timestamp without time zone."""
-    d = F.coalesce(
-        F.when(F.col("broadcast_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("broadcast_date", "yyyy-MM-dd")),
-        F.when(F.col("broadcast_date").rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date("broadcast_date", "MM/dd/yyyy")),
-    )
-    tm = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 0)
-    hh = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 1)
-    mi = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 2)
-    ss = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 3)
-    start = F.when(
-        (tm != "") & d.isNotNull(),
-        F.try_make_timestamp_ntz(
-            years=F.year(d), months=F.month(d), days=F.dayofmonth(d),
-            hours=hh.cast("int"), mins=mi.cast("int"), secs=ss.cast("int"),
-        ),
-    )
-    return telecasts.select("program_id", "telecast_key", start.alias("start")).where(F.col("start").isNotNull())
-
-
 def late_reports_by_day(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Per broadcast day: joined records, those reported over 24 hours after the start, and
     those reported before it. The telecast side is a static dimension joined to each batch."""
