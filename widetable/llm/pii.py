@@ -119,9 +119,12 @@ def labelled_windows(texts: list[str], count: int, seed: int = 7) -> tuple[np.nd
 
 def train_tagger(docs: DataFrame, text: str = "text", sample_texts: int = 400, windows: int = 2400) -> CharTagger:
     """A tagger trained on ``windows`` labelled windows. Their surroundings come from at most
-    ``sample_texts`` texts of ``docs``, those with the smallest hash, cut to 1,000 characters."""
+    ``sample_texts`` different texts of ``docs``, those with the smallest hash, cut to 1,000
+    characters."""
     part = docs.select(F.substring(text, 1, 1000).alias("text")).filter("text is not null")
-    rows = part.orderBy(F.xxhash64("text"), "text").limit(sample_texts).collect()
+    part = part.withColumn("hash", F.xxhash64("text"))
+    last = part.select("hash").distinct().orderBy("hash").limit(sample_texts).agg(F.max("hash")).first()[0]
+    rows = part.filter(F.col("hash") <= F.lit(last)).select("text").distinct().orderBy("text").collect()
     return CharTagger(len(KINDS) + 1).fit(*labelled_windows([r[0] for r in rows], windows))
 
 
