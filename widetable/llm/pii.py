@@ -104,7 +104,7 @@ def labelled_windows(texts: list[str], count: int, seed: int = 7) -> tuple[np.nd
         for i, word in enumerate(words):
             if i in places:
                 kind = rng.choice([*KINDS, "none"])
-                if kind == "none" or rng.random() < 0.2:
+                if kind == "none" or rng.random() < 0.4:
                     other = f"{rng.randint(0, 10 ** rng.randint(1, 12))}" + rng.choice(["", "", ".5", "%", ":30"])
                     out, tag = out + other + " ", tag + [0] * (len(other) + 1)
                 if kind != "none":
@@ -142,27 +142,37 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
     for i in range(0, len(places), 2048):
         part = places[i : i + 2048]
         tags = tagger.predict(encode_chars([texts[n][s : s + WINDOW] for n, s in part], WINDOW))
-        edges = np.diff(tags, axis=1, prepend=0) != 0
+        edges = np.diff(tags > 0, axis=1, prepend=False)
         for row in np.flatnonzero(tags.any(axis=1)):
             n, start = part[row]
             cuts = [*np.flatnonzero(edges[row]).tolist(), WINDOW]
-            for a, b in zip(cuts, cuts[1:]):
-                if tags[row, a]:
-                    value = texts[n][start + a : start + b]
-                    left = start + a + len(value) - len(value.lstrip(" .,;:()\n"))
-                    right = start + a + len(value.rstrip(" .,;:(\n"))
-                    span = left < right and _checked(KINDS[tags[row, a] - 1], texts[n], left, right)
-                    if span:
-                        found[n].append((min(a, WINDOW - b), span))
+            for a, b in zip(cuts[::2], cuts[1::2]):
+                span = _best(texts[n], start + a, start + b)
+                if span:
+                    found[n].append((min(a, WINDOW - b), span))
     return [_without_overlaps(x) for x in found]
 
 
 _SHAPES = {
     "email": re.compile(rf"[{re.escape(_LOCAL)}]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+){3}"), "card": _CARD, "phone": re.compile(r"[+(]?[0-9][ ().0-9-]+[0-9]"),
+    "ip": re.compile(r"[0-9]+(\.[0-9]+){3}"), "card": _CARD, "phone": re.compile(r"[+(][0-9][ ().0-9-]+[0-9]"),
 }
 
 
+def _best(text: str, start: int, end: int) -> Span | None:
+    """The longest span among the tagged stretch and its words that is data of some kind. The
+    tagger says where to look; the checks tell the kinds apart."""
+    words = [(start + m.start(), start + m.end()) for m in re.finditer(r"\S+", text[start:end])]
+    if not words:
+        return None
+    for a, b in [(words[0][0], words[-1][1]), *sorted(words, key=lambda w: w[0] - w[1])]:
+        a, b = a + len(text[a:b]) - len(text[a:b].lstrip(".,;:)")), a + len(text[a:b].rstrip(".,;:("))
+        for kind in KINDS:
+            if a < b and (span := _checked(kind, text, a, b)):
+                return span
+    return None
+
+
 def _checked(kind: str, text: str, start: int, end: int) -> Span | None:
     """The span, widened to whole words, if it then looks like its kind and passes its check."""
     first, last = start - WINDOW, end + WINDOW
