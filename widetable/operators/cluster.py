@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Far more passes than a fit needs before its centres move less than MLlib's tolerance.
+SWEEP_PASSES = 1000
+
 
 def assign(df: DataFrame, col: str, centres: np.ndarray, previous: np.ndarray | None = None) -> DataFrame:
     """Add ``cluster`` (nearest centre), ``sq_distance`` and ``moved`` (differs from the nearest
@@ -76,34 +79,32 @@ def stable_kmeans(df: DataFrame, col: str, k: int, seed: int = 1, max_passes: in
 
     ``k`` is lowered to the number of distinct vectors when that is smaller. Returns
     ``(centres, passes)`` where ``centres`` is a ``k x d`` array whose nearest-centre assignment
-    is stable.
+    is stable. A partition still unstable after ``max_passes`` passes is an error. ``df`` is read
+    once per pass, so callers persist it.
     """
-    base = df.select(col).persist(StorageLevel.MEMORY_AND_DISK)
+    base = df.select(col)
     distinct = base.distinct().count()
     k_eff = max(1, min(k, distinct))
     km = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9)
     model = km.fit(base.withColumn("_v", array_to_vector(col)))
     centres = np.array([c for c in model.clusterCenters()])
     previous = None
-    passes = 0
-    while passes < max_passes:
-        passes += 1
+    for passes in range(1, max_passes + 1):
         assigned = assign(base, col, centres, previous)
         ids, means, moved = _cluster_means(assigned, col)
         if previous is not None and moved == 0 and len(ids) == len(centres):
             # The assignment under ``centres`` equals the one under ``previous`` whose member
             # means are ``centres``: the partition is stable.
-            break
+            return centres, passes
         previous = centres[ids] if len(ids) != len(centres) else centres
         centres = means
-    base.unpersist()
-    return centres, passes
+    raise RuntimeError(f"the clusters still change after {max_passes} passes")
 
 
 def sweep_costs(spark: SparkSession, df: DataFrame, col: str, ks: list[int], seed: int = 1,
                 parallel: int = 4) -> DataFrame:
-    """``(k, wssse)`` for each k: MLlib fits over one persisted input, each costed from its final
-    centres."""
+    """``(k, clusters, wssse)`` for each k: MLlib fits over one persisted input, each run until its
+    centres rest and costed from them."""
     from concurrent.futures import ThreadPoolExecutor
 
     base = df.select(F.col(col)).withColumn("_v", array_to_vector(col)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -111,7 +112,9 @@ def sweep_costs(spark: SparkSession, df: DataFrame, col: str, ks: list[int], see
 
     def one(k: int):
         k_eff = max(1, min(k, distinct))
-        model = KMeans(k=k_eff, seed=seed, featuresCol="_v").fit(base)
+        model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=SWEEP_PASSES).fit(base)
+        if model.summary.numIter >= SWEEP_PASSES:
+            raise RuntimeError(f"the {k} centres still move after {SWEEP_PASSES} passes")
         centres = np.array(model.clusterCenters())
         cost = assign(base.select(col), col, centres).agg(F.sum("sq_distance")).first()[0]
         return (int(k), int(len(centres)), float(cost or 0.0))

@@ -17,8 +17,9 @@ def _is_text(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, T.StringType)
 
 
-def melt_dimensions(df: DataFrame, dims: list[str], measure: str) -> DataFrame:
-    """``(dimension, value_text, value_num, <measure>)``: one row per input row and dimension."""
+def melt_dimensions(df: DataFrame, dims: list[str], measure: str, *keep: str) -> DataFrame:
+    """``(dimension, value_text, value_num, <measure>)`` and the columns ``keep``: one row per input
+    row and dimension."""
     entries = []
     for d in dims:
         text = F.col(d) if _is_text(df, d) else F.lit(None).cast("string")
@@ -26,7 +27,7 @@ def melt_dimensions(df: DataFrame, dims: list[str], measure: str) -> DataFrame:
         entries.append(
             F.struct(F.lit(d).alias("dimension"), text.alias("value_text"), num.alias("value_num"))
         )
-    return df.select(F.inline(F.array(*entries)), F.col(measure).alias(measure))
+    return df.select(*keep, F.inline(F.array(*entries)), F.col(measure).alias(measure))
 
 
 def _stats(measure: str, full: bool) -> list[Column]:

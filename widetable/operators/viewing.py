@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widetable.functions.parsing import digits_only, parse_decimal, split_tabs
@@ -87,13 +87,18 @@ def parse_telecasts(lines: DataFrame) -> DataFrame:
     return accepted.select(*cols)
 
 
-def telecast_starts(telecasts: DataFrame) -> DataFrame:
-    """``(program_id, telecast_key, start)`` for telecasts whose date (yyyy-MM-dd or
-    MM/dd/yyyy) and time (HH:mm:ss) parse; the start is a timestamp without time zone."""
-    d = F.coalesce(
+def broadcast_day() -> Column:
+    """The broadcast date as a date, read as yyyy-MM-dd or MM/dd/yyyy; null if it is neither."""
+    return F.coalesce(
         F.when(F.col("broadcast_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("broadcast_date", "yyyy-MM-dd")),
         F.when(F.col("broadcast_date").rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date("broadcast_date", "MM/dd/yyyy")),
     )
+
+
+def telecast_starts(telecasts: DataFrame) -> DataFrame:
+    """``(program_id, telecast_key, start)`` for telecasts whose date (yyyy-MM-dd or
+    MM/dd/yyyy) and time (HH:mm:ss) parse; the start is a timestamp without time zone."""
+    d = broadcast_day()
     tm = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 0)
     hh = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 1)
     mi = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 2)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from widetable.operators import relational, summarize, viewing
 from widetable.session import materialized, new_output_dir
 from widetable.sources.person_table import upsert_days
+from widetable.sources.text import read_typed_tsv
 from widetable.sources import (
+    TUNINGS_SCHEMA,
+    VIEWERS_SCHEMA,
     read_household_wide,
     read_telecast_lines,
     read_tunings,
@@ -80,11 +83,9 @@ def viewer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts and the schema of each source table, as a load check."""
+    """Row and column counts and the stored schema of each source table, as a load check."""
     tables = {
-        "tunings": read_tunings(spark, data_dir, parallel=False),
-        "viewers": read_viewers(spark, data_dir),
-        "telecast_lines": read_telecast_lines(spark, data_dir),
+        **{t: spark.read.parquet(table_path(data_dir, t)) for t in STAR_SOURCES},
         "household_wide": read_household_wide(spark, table_path(data_dir, "household_wide"), parallel=False),
     }
     parts = []
@@ -193,6 +194,21 @@ def viewing_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/star")
 
 
+def load_star_from_text(spark: SparkSession, records: str, persons: str, lines: DataFrame) -> DataFrame:
+    """Load the viewing star from text deliveries and return it as written.
+
+    ``records`` and ``persons`` are files or folders of tab-separated text whose first line names the
+    columns; ``lines`` has the numbered lines of the programme file. Lines that do not parse are
+    written to a quarantine table beside the star.
+    """
+    typed = viewing.typed_tunings(read_typed_tsv(spark, records, TUNINGS_SCHEMA))
+    current = viewing.latest_persons(read_typed_tsv(spark, persons, VIEWERS_SCHEMA))
+    out = new_output_dir(spark, "viewing_star_text")
+    viewing.rejected_lines(lines).write.parquet(f"{out}/rejected_lines")
+    build_star(typed, current, viewing.parse_telecasts(lines)).write.parquet(f"{out}/star")
+    return spark.read.parquet(f"{out}/star")
+
+
 # ----------------------------------------------------------------------------- reports
 
 def viewing_dimension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,6 +396,53 @@ def viewer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def viewing_star_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewing star with each person as delivered for the day the telecast aired.
+
+    Records whose telecast has no readable date, or whose person had no row yet on that day, drop
+    out: a later delivery never stands in for a missing earlier one.
+    """
+    aired = telecasts(spark, data_dir).withColumn("aired", viewing.broadcast_day()).where("aired IS NOT NULL")
+    history = viewer_history(spark, data_dir).drop("conflict")
+    joined = (
+        tunings_typed_minutes(spark, data_dir)
+        .join(relational.prepare_dimension(aired), viewing.TELECAST_KEY)
+        .join(relational.prepare_dimension(history), viewing.PERSON_KEY)
+        .where("valid_from <= aired AND (valid_to IS NULL OR valid_to >= aired)")
+    )
+    keys = {*viewing.PERSON_KEY, *viewing.TELECAST_KEY}
+    person = [c for c in VIEWERS_SCHEMA.names if c not in keys]
+    return joined.select(
+        *viewing.TUNINGS_COLUMNS, *person, *[c for c in viewing.TELECAST_FIELDS if c not in keys]
+    )
+
+
+def program_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each programme's live minutes by the values of every viewer attribute, as a share of the
+    programme's minutes and against the same value's share of all viewing."""
+    rows = star(spark, data_dir).where(F.col(MEASURE).isNotNull())
+    value = ["dimension", "value_text", "value_num"]
+    attributes = DIMENSIONS[DIMENSIONS.index("gender") : DIMENSIONS.index("internet_hours_work") + 1]
+    minutes = (
+        summarize.melt_dimensions(rows, attributes, MEASURE, "program_id")
+        .groupBy("program_id", *value).agg(F.sum(MEASURE).alias("live_minutes"))
+    )
+    programs = rows.groupBy("program_id").agg(F.sum(MEASURE).alias("program_minutes"))
+    overall = minutes.groupBy(*[F.col(c).alias(f"all_{c}") for c in value]).agg(
+        F.sum("live_minutes").alias("value_minutes")
+    )
+    total = rows.agg(F.sum(MEASURE)).first()[0]
+    same_value = [F.col(c).eqNullSafe(F.col(f"all_{c}")) for c in value]
+    part = lambda a, b: F.col(a) / F.nullif(b, F.lit(0.0))
+    return (
+        minutes.join(programs, "program_id").join(overall, same_value)
+        .withColumn("share", part("live_minutes", F.col("program_minutes")))
+        .withColumn("overall_share", part("value_minutes", F.lit(total).cast("double")))
+        .select("program_id", *value, "live_minutes", "share", "overall_share",
+                part("share", F.col("overall_share")).alias("share_ratio"))
+    )
+
+
 def program_daypart_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per programme and daypart: live and live-plus-7 minutes and the lift between them."""
     telecasts = viewing.parse_telecasts(read_telecast_lines(spark, data_dir))

@@ -363,3 +363,35 @@ SELECT *, live7_total - live_total AS lift7,
   CASE WHEN live_total <> 0 THEN live7_total / live_total END AS lift_ratio
 FROM totals
 """
+
+VIEWING_STAR_POINT_IN_TIME_SQL = f"""
+WITH records AS ({TUNINGS_TYPED_MINUTES_SQL}), telecasts AS ({TELECAST_TEXT_INGEST_SQL}),
+history AS ({VIEWER_HISTORY_SQL}),
+aired AS (
+  SELECT *, CAST(coalesce(try_strptime(broadcast_date, '%Y-%m-%d'), try_strptime(broadcast_date, '%m/%d/%Y')) AS DATE) AS day
+  FROM telecasts
+)
+SELECT r.*, {', '.join('h.' + c for c in _PERSON_COLS)}, {', '.join('a.' + c for c in _TELE_COLS)}
+FROM records r
+JOIN aired a ON r.program_id = a.program_id AND r.telecast_key = a.telecast_key
+JOIN history h ON r.household_id = h.household_id AND r.person_id = h.person_id
+  AND h.valid_from <= a.day AND coalesce(h.valid_to >= a.day, true)
+"""
+
+_AUDIENCE_VALUES = " UNION ALL ".join(
+    f"SELECT program_id, '{d}' AS dimension, {d if d in _TEXT_DIMS else 'NULL::VARCHAR'} AS value_text, "
+    f"{'NULL' if d in _TEXT_DIMS else d}::DOUBLE AS value_num, live_mins FROM star WHERE live_mins IS NOT NULL"
+    for d in DIMENSIONS[3:30]
+)
+
+PROGRAM_AUDIENCE_PROFILE_SQL = STAR + f""",
+  v AS ({_AUDIENCE_VALUES}),
+  m AS (SELECT program_id, dimension, value_text, value_num, sum(live_mins) AS live_minutes FROM v GROUP BY ALL),
+  s AS (
+    SELECT *, live_minutes / nullif(sum(live_minutes) OVER (PARTITION BY program_id, dimension), 0) AS share,
+      sum(live_minutes) OVER (PARTITION BY dimension, value_text, value_num)
+        / nullif(sum(live_minutes) OVER (PARTITION BY dimension), 0) AS overall_share
+    FROM m
+  )
+SELECT *, share / nullif(overall_share, 0) AS share_ratio FROM s
+"""

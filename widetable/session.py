@@ -40,15 +40,18 @@ def _fs(spark: SparkSession, path: str):
 def _code_digest() -> str:
     """Digest of this library's source files, so saved results never outlive the code."""
     import hashlib
-    import os
+    from importlib.resources import files
 
-    root = os.path.dirname(os.path.abspath(__file__))
     h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as f:
-                    h.update(f.read())
+
+    def add(folder) -> None:
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                add(entry)
+            elif entry.name.endswith(".py"):
+                h.update(entry.read_bytes())
+
+    add(files("widetable"))  # also inside a zipped package
     return h.hexdigest()
 
 
@@ -76,6 +79,21 @@ def input_fingerprint(spark: SparkSession, paths: list[str], *params) -> str:
     return h.hexdigest()[:16]
 
 
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path`` holding ``text``. It is written under another name and then
+    renamed, so a run that stops half-way leaves no partial file; an existing file stays."""
+    target, fs = _fs(spark, path)
+    if fs.exists(target):
+        return
+    part, _ = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}.tmp")
+    out = fs.create(part, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.rename(part, target)
+
+
 def saved_output(spark: SparkSession, name: str, key: str) -> str | None:
     """The folder of a completed earlier run of job ``name`` over inputs with digest ``key``, or
     None. A run is complete once its marker, naming its folder, has been published."""
@@ -96,14 +114,7 @@ def saved_output(spark: SparkSession, name: str, key: str) -> str | None:
 def mark_complete(spark: SparkSession, name: str, key: str, folder: str) -> None:
     """Publish ``folder`` as the completed run for (``name``, ``key``), after all its outputs are
     written. A run that stops before this point is never read; the next run starts afresh."""
-    p, fs = _fs(spark, f"{shared_dir(spark)}/{name}-{key}.done")
-    if fs.exists(p):
-        return
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(folder.encode("utf-8")))
-    finally:
-        out.close()
+    publish(spark, f"{shared_dir(spark)}/{name}-{key}.done", folder)
 
 
 def materialized(spark: SparkSession, name: str, inputs: list[str], params: tuple, build) -> str:

@@ -27,6 +27,22 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_typed_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Tab-separated text as in :func:`read_tsv`, with the columns of ``schema``.
+
+    Text columns hold their field exactly. In all others an empty field is null, and one that is not
+    of the column's type is an error.
+    """
+    rows = read_tsv(spark, path)
+    return rows.select(
+        *[
+            F.col(f.name) if isinstance(f.dataType, T.StringType)
+            else F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 # CSV options that keep values exact on a round trip: a distinct null marker, no trimming.
 CSV_EXACT_OPTIONS = {
     "header": "true",

@@ -16,12 +16,15 @@ from widetable.session import new_output_dir
 from widetable.sources import TUNINGS_SCHEMA, read_telecast_lines, table_path
 from widetable.streaming.sinks import read_latest, run_update_stream, stream_source
 
+# A backlog is worked off in batches of this many files, so that no batch grows with it.
+FILES_PER_BATCH = 1000
+
 
 def read_tunings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Meter records as a stream of files under ``path`` (a folder or one file)."""
+    """Meter records as a stream of files under ``path`` (a folder or one file), in batches of at
+    most ``max_files_per_trigger`` files (``FILES_PER_BATCH`` if None)."""
     r = spark.readStream.schema(TUNINGS_SCHEMA)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    r = r.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return r.parquet(stream_source(spark, path))
 
 

@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widetable.session import publish
+
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream source path: folders stay as they are; a single file becomes a glob that
@@ -111,11 +113,5 @@ def compact(spark: SparkSession, out_root: str, keys: list[str]) -> int | None:
         return upto
     folder = f"{out_root}_snapshots/snap-{uuid.uuid4().hex[:12]}"
     read_latest(spark, out_root, keys).write.parquet(folder)
-    marker, mfs = _fs(spark, f"{out_root}_snapshots/upto={upto}.done")
-    if not mfs.exists(marker):
-        out = mfs.create(marker, False)
-        try:
-            out.write(bytearray(folder.encode("utf-8")))
-        finally:
-            out.close()
+    publish(spark, f"{out_root}_snapshots/upto={upto}.done", folder)
     return upto
