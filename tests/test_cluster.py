@@ -1,11 +1,14 @@
 """Segmentation ends on a stable partition; planted clusters are recovered."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from widetable.operators import cluster
+from widetable.operators.viewing import typed_tunings
 from widetable.plans import household
+from widetable.sources import read_tunings
 
 
 def _check_stable(x: np.ndarray, labels: np.ndarray):
@@ -39,6 +42,8 @@ def test_k_is_capped_by_distinct_vectors(spark):
     df = spark.createDataFrame([(i, [float(i % 3)]) for i in range(12)], "id long, v array<double>")
     centres, _ = cluster.stable_kmeans(df, "v", 200)
     assert len(centres) == 3
+    centres, _ = cluster.stable_kmeans(df.where("v[0] = 2"), "v", 200)
+    assert centres.tolist() == [[2.0]]
 
 
 def test_household_segmentation_is_stable(spark, small_dir):
@@ -77,3 +82,40 @@ def test_segment_profile_matches_member_means(spark, small_dir):
         assert abs(r.segment_mean - members[:, j].mean()) <= 1e-9 * (1 + abs(r.segment_mean))
         assert abs(r.panel_mean - panel[j]) <= 1e-9 * (1 + abs(panel[j]))
     assert hw.count() == len(rows)
+
+
+def test_segment_reports_match_their_members(spark, small_dir):
+    seg = {r.household_id: r.cluster for r in household.household_segmentation(spark, small_dir, k=5).collect()}
+    vecs, cols = household.scaled_vectors(spark, small_dir)
+    rows = vecs.collect()
+    x = np.array([r.scaled for r in rows])
+    labels = np.array([seg[r.household_id] for r in rows])
+    means = {k: x[labels == k].mean(0) for k in set(labels.tolist())}
+    centres = {(r.cluster, r.attribute): r.value for r in household.household_kmeans_centers(spark, small_dir, k=5).collect()}
+    assert len(centres) == len(means) * len(cols)
+    for k, mean in means.items():
+        assert np.allclose([centres[k, c] for c in cols], mean)
+    cost = household.household_kmeans_cost(spark, small_dir, k=5).first()
+    assert np.isclose(cost.wssse, sum(((x[labels == k] - m) ** 2).sum() for k, m in means.items()))
+    sizes = {r.cluster: r.households for r in household.household_segment_sizes(spark, small_dir, k=5).collect()}
+    assert sizes == Counter(seg.values())
+
+    minutes = defaultdict(list)
+    for r in typed_tunings(read_tunings(spark, small_dir)).select("household_id", "live_mins").collect():
+        if r.household_id in seg:
+            minutes[seg[r.household_id]].append((r.household_id, r.live_mins))
+    for r in household.segment_viewing_profile(spark, small_dir, k=5).collect():
+        members = minutes.pop(r.cluster)
+        known = [m for _, m in members if m is not None]
+        assert (r.viewing_rows, r.households) == (len(members), len({h for h, _ in members}))
+        assert np.isclose(r.mean_live_mins, np.mean(known))
+    assert not minutes
+
+
+def test_sweep_costs_fall_to_zero(spark):
+    # Made-up points: four places, so one cluster costs their spread and four cost nothing.
+    points = [0.0, 1.0, 10.0, 11.0] * 5
+    df = spark.createDataFrame([([p],) for p in points], "v array<double>")
+    costs = {r.k: (r.clusters, r.wssse) for r in cluster.sweep_costs(spark, df, "v", [1, 4, 9]).collect()}
+    assert costs[1] == (1, pytest.approx(np.var(points) * len(points)))
+    assert costs[4] == costs[9] == (4, pytest.approx(0.0, abs=1e-9))

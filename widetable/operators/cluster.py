@@ -74,6 +74,11 @@ def _cluster_means(assigned: DataFrame, col: str) -> tuple[np.ndarray, np.ndarra
     return ids, means, int(sum(r.moved for r in agg))
 
 
+def _mean_centre(vectors: DataFrame) -> np.ndarray:
+    """The centre of all rows as one cluster, which MLlib's k-means does not accept."""
+    return np.array([vectors.agg(Summarizer.mean(F.col("_v")).alias("m")).first().m.toArray()])
+
+
 def stable_kmeans(df: DataFrame, col: str, k: int, seed: int = 1, max_passes: int = 200):
     """Cluster the array column ``col`` into at most ``k`` groups and return the centres.
 
@@ -85,8 +90,10 @@ def stable_kmeans(df: DataFrame, col: str, k: int, seed: int = 1, max_passes: in
     base = df.select(col)
     distinct = base.distinct().count()
     k_eff = max(1, min(k, distinct))
-    km = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9)
-    model = km.fit(base.withColumn("_v", array_to_vector(col)))
+    vectors = base.withColumn("_v", array_to_vector(col))
+    if k_eff == 1:
+        return _mean_centre(vectors), 0
+    model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9).fit(vectors)
     centres = np.array([c for c in model.clusterCenters()])
     previous = None
     for passes in range(1, max_passes + 1):
@@ -112,10 +119,13 @@ def sweep_costs(spark: SparkSession, df: DataFrame, col: str, ks: list[int], see
 
     def one(k: int):
         k_eff = max(1, min(k, distinct))
-        model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=SWEEP_PASSES).fit(base)
-        if model.summary.numIter >= SWEEP_PASSES:
-            raise RuntimeError(f"the {k} centres still move after {SWEEP_PASSES} passes")
-        centres = np.array(model.clusterCenters())
+        if k_eff == 1:
+            centres = _mean_centre(base)
+        else:
+            model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=SWEEP_PASSES).fit(base)
+            if model.summary.numIter >= SWEEP_PASSES:
+                raise RuntimeError(f"the {k} centres still move after {SWEEP_PASSES} passes")
+            centres = np.array(model.clusterCenters())
         cost = assign(base.select(col), col, centres).agg(F.sum("sq_distance")).first()[0]
         return (int(k), int(len(centres)), float(cost or 0.0))
 
