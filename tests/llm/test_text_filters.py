@@ -106,4 +106,14 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     groups = {r.doc_id: r.component_id for r in rows}
     assert len(rows) == 8 and groups[2] == 1 and groups[4] == 3 and groups[7] == 7
     assert simhash.near_duplicate_groups(no_docs).count() == 0
-    assert {r.doc_id for r in simhash.drop_near_duplicates(odd_docs).collect()} == {1, 3, 5, None, 7}
+    kept = [r.doc_id for r in simhash.drop_near_duplicates(odd_docs).collect()]
+    assert Counter(kept) == Counter([1, 3, 5, None, 7])
+    assert simhash.drop_near_duplicates(no_docs).columns == no_docs.columns
+
+
+def test_texts_under_one_key_are_judged_apart(spark, odd_docs):
+    rows = [(1, "a text about rivers"), (2, "a text about rivers"), (2, "some words on bread"),
+            (None, "some words on bread"), (None, "notes from the harbour"), (None, "notes from the harbour")]
+    docs = spark.createDataFrame([(k, t, "a", 0) for k, t in rows], odd_docs.schema)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert Counter(kept) == Counter([rows[0], rows[2], rows[4]])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widetable.llm.graph import component_roots
+from widetable.llm.tables import digest, saved
 
 SEED = 42
 
@@ -205,7 +206,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, radius: int = 4
 ) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest key."""
-    groups = near_duplicate_groups(docs, key, text, shingle_words, radius)
-    extra = groups.filter(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(extra, key, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group: the one with the smallest key, null keys last.
+
+    Different texts under one key are judged apart. Of rows equal in key and text, one stays.
+    """
+    rows = docs.select(
+        F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), digest(F.col(text)).alias("text"))
+        .alias("id"),
+        F.col(text).alias("text"),
+        F.struct("*").alias("row"),
+    )
+    first = F.col("id") == F.col("component_id")
+    groups = near_duplicate_groups(rows, "id", "text", shingle_words, radius)
+    extra = saved(
+        groups.groupBy("id", first.alias("first")).count().filter("NOT first OR count > 1"), "near-duplicates"
+    )
+    repeated = rows.join(extra.filter("first"), "id", "left_semi").dropDuplicates(["id"])
+    kept = rows.join(extra, "id", "left_anti").union(repeated)
+    return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
