@@ -216,11 +216,10 @@ def drop_near_duplicates(
         F.col(text).alias("text"),
         F.struct("*").alias("row"),
     )
-    first = F.col("id") == F.col("component_id")
-    groups = near_duplicate_groups(rows, "id", "text", shingle_words, radius)
-    extra = saved(
-        groups.groupBy("id", first.alias("first")).count().filter("NOT first OR count > 1"), "near-duplicates"
+    groups = saved(near_duplicate_groups(rows, "id", "text", shingle_words, radius), "document-groups")
+    repeated = saved(groups.groupBy("id").count().filter("count > 1").select("id"), "repeated-documents")
+    single = rows.join(repeated, "id", "left_anti").union(
+        rows.join(repeated, "id", "left_semi").dropDuplicates(["id"])
     )
-    repeated = rows.join(extra.filter("first"), "id", "left_semi").dropDuplicates(["id"])
-    kept = rows.join(extra, "id", "left_anti").union(repeated)
+    kept = single.join(groups.filter("id != component_id").select("id"), "id", "left_anti")
     return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
