@@ -117,33 +117,34 @@ def _parquet_files(spark: SparkSession, path: str) -> list[str]:
 
 def read_household_wide(spark: SparkSession, path: str, with_file_name: bool = False,
                         parallel: bool = True) -> DataFrame:
-    """Read the household table from one file or a folder of parts, appending parts by position.
+    """Read the household table from one file or a folder of parts.
 
-    Parts that share their column names are read in one scan (Spark matches them by name, which
-    is then the same as by position). Parts whose names differ are appended by position onto the
-    first part's names, as a row-wise bind of the parts would. ``with_file_name`` adds the base
-    name of each row's file as ``file_name``; ``parallel`` is as in :func:`read_tunings`.
+    If every part has only columns of the first one, all are read in one scan that matches columns by
+    name; a column that a part lacks is null there. One distributed job reads the footers to tell.
+    Otherwise each stretch of parts with common names is appended by position onto the first names,
+    as a row-wise bind would. ``with_file_name`` adds the base name of each row's file as
+    ``file_name``; ``parallel`` is as in :func:`read_tunings`.
     """
     widen = spread if parallel else (lambda df: df)
 
-    def scan(*paths: str) -> DataFrame:
-        df = spark.read.parquet(*paths)
-        if with_file_name:
-            df = df.select("*", F.col("_metadata.file_name").alias("file_name"))
-        return df
+    def scan(schema: T.StructType, *paths: str) -> DataFrame:
+        df = spark.read.schema(schema).parquet(*paths)
+        return df.select("*", F.col("_metadata.file_name").alias("file_name")) if with_file_name else df
+
+    def stretches(files: list[str], *paths: str) -> list[DataFrame]:
+        """One scan of ``paths``, which hold ``files``, or those of both halves if names differ."""
+        first = spark.read.parquet(files[0]).schema
+        if len(files) == 1 or spark.read.option("mergeSchema", True).parquet(*paths).columns == first.names:
+            return [scan(first, *paths)]
+        half = len(files) // 2
+        return stretches(files[:half], *files[:half]) + stretches(files[half:], *files[half:])
 
     files = _parquet_files(spark, path)
-    if len(files) <= 1:
-        return widen(scan(path))
-    parts = [spark.read.parquet(f) for f in files]
-    names = parts[0].columns
-    if all(p.columns == names for p in parts[1:]):
-        return widen(scan(*files))
-    out = None
-    for f, p in zip(files, parts):
-        if len(p.columns) != len(names):
-            raise ValueError(f"household part {f} has {len(p.columns)} columns, expected {len(names)}")
-        part = scan(f)
-        part = part.toDF(*names, *(["file_name"] if with_file_name else []))
-        out = part if out is None else out.union(part)
-    return widen(out)
+    if not files:
+        return widen(scan(spark.read.parquet(path).schema, path))
+    first, *others = stretches(files, path)
+    for part in others:
+        if len(part.columns) != len(first.columns):
+            raise ValueError(f"a household part has {len(part.columns)} columns, expected {len(first.columns)}")
+        first = first.union(part.toDF(*first.columns))
+    return widen(first)
