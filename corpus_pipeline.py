@@ -18,7 +18,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that ten or more sources share."""
-    return line_dedup.drop_shared_lines(docs)
+    return line_dedup.drop_shared_lines(docs, min_words=1)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

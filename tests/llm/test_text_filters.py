@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from widetable.llm import line_dedup, quality, sharding, simhash
+import corpus_pipeline
+from widetable.llm import line_dedup, quality, reports, sharding, simhash
 from widetable.llm.graph import component_roots
 
 
@@ -46,6 +47,15 @@ def test_lines_go_from_the_limit_on(spark, odd_docs, no_docs):
     assert line_dedup.drop_shared_lines(no_docs).count() == 0
 
 
+def test_jobs_drop_short_shared_lines_too(spark, odd_docs, tmp_dir):
+    rows = [(s, f"own line {s}\nRead more\n\nNext\nfew {s % 9}", f"site{s}", 0) for s in range(10)]
+    docs = spark.createDataFrame(rows, odd_docs.schema)
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    for found in (reports.documents_without_shared_lines(spark, tmp_dir),
+                  corpus_pipeline.drop_boilerplate(spark, docs, tmp_dir)):
+        assert {r.doc_id: r.text for r in found.collect()} == {s: f"own line {s}\n\nfew {s % 9}" for s in range(10)}
+
+
 def test_shards_fit_and_only_full_ones_split(spark, odd_docs, no_docs):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"))
     rows = sharding.assign_shards(docs, max_bytes=1000).collect()

@@ -51,7 +51,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that ten or more sources share."""
-    return line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"))
+    return line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"), min_words=1)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
