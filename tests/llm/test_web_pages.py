@@ -17,6 +17,27 @@ def test_main_text_keeps_the_article_alone():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<!-- open") == ""
 
 
+ADVERT = "<div class=ad><p>Buy<p>this<p>now<p>here</div>"
+TEXT = FILL.strip()
+
+
+def test_names_of_wrappers_do_not_hide_the_story():
+    inner = f"<h1>Title</h1><p>{FILL}<p>{FILL}"
+    replies = f"<div id=comments>{f'<p>{FILL}' * 9}</div>"
+    want = f"Title\n{TEXT}\n{TEXT}"
+    widget = "<div class='elementor-widget elementor-widget-text-editor'>"
+    for page in (
+        f"<div class='content no-sidebar'>{inner}</div><footer>Site</footer>",
+        f"<div class='content no-sidebar'><article>{inner}</article>{replies}</div>",
+        f"<div class='content no-sidebar'><article>{inner}</article></div>{replies}",
+        f"<div class='content widget'>{inner}</div>{replies}",
+        f"<div class='page with-comments'>{inner}</div><footer>Site",
+        f"{widget}<h1>Title</h1></div>{widget}<p>{FILL}</div>{widget}<p>{FILL}</div>",
+        f"<article>{inner}</article><div class=related><article><p>{FILL}</article></div>",
+    ):
+        assert html_text.main_text(page) == want
+
+
 def test_archive_round_trip(spark, tmp_dir):
     rows = [(3, "http://a", "same"), (1, "http://b", "same"), (2, None, ""), (4, "http://d\r\nX: y", None), (5, "e", "é" * 99_999)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -8,6 +8,7 @@ where it dives back to nothing. Lines of menus, notices, forms and the like carr
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -37,10 +38,11 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements whose end tag may be left out, and that a new element of the same list closes.
 _CLOSED_BY_NEXT = frozenset("p li dt dd option tr td th".split())
 
-# Elements that never hold main text, and words in class, id or role that say the same.
+# Elements that never hold main text, and words in class, id or role that say the same. Names such as
+# "no-sidebar" tell of something else on the page.
 _ASIDE = frozenset("head title nav aside footer form button select dialog menu".split())
 _ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|"
+    r"(?:^|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|"
     r"newsletter|subscribe|share|social|related|recommended|sidebar|side|nav\w*|menu|breadcrumbs?|"
     r"pagination|footer|comments?|disqus|replies|reply|discussion|widget|search|"
     r"contentinfo|complementary|alert|toolbar|skip)(?=$|[\s_-])",
@@ -48,7 +50,14 @@ _ASIDE_WORDS = re.compile(
 )
 # These hold a site's header, but inside an article they hold its headline.
 _HEADER_WORDS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?=$|[\s_-])", re.I)
+# These may stand in the name of a wrapper that holds the whole page; the other words name a text.
+_LAYOUT_WORDS = re.compile(
+    r"(?:sidebar|side|widget|banner|nav\w*|menu|search|social|toolbar|skip|header|masthead)\Z", re.I
+)
 _ARTICLE = ("article", "main")
+# Elements that hold the parts of a text together.
+_CONTAINERS = frozenset("article main section div td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Line(NamedTuple):
@@ -58,21 +67,89 @@ class Line(NamedTuple):
     linked: int
     aside: bool
     article: bool
+    heading: bool
+    container: int
+
+
+class _Element(NamedTuple):
+    """An open element and what holds for the text in it. Numbers are 0 where there is none."""
+
+    name: str = ""
+    aside: bool = False
+    article: int = 0  # the innermost article
+    mark: int = 0  # the innermost block whose name speaks of an aside
+    container: int = 0
 
 
-def page_lines(html: str) -> list[Line]:
-    """The non-empty text blocks of a page in order. Unclosed elements end with their parent."""
-    lines: list[Line] = []
+def _summed_up(sizes: Counter[int], parents: list[int]) -> list[int]:
+    """For each node the sizes of itself and all below it. A node's parent has a smaller number."""
+    out = [sizes[i] for i in range(len(parents))]
+    for i in range(len(parents) - 1, 0, -1):
+        out[parents[i]] += out[i]
+    return out
+
+
+def _named_asides(
+    blocks: list[tuple[str, int, _Element]], articles: list[int], marks: list[int], layout: set[int]
+) -> list[bool]:
+    """For each marked block whether its text is an aside. ``articles`` has the marked block around
+    each article, ``marks`` the one around each marked block; layout words alone mark ``layout``.
+
+    A wrapper may be named like an aside, too. So a name does not count for a block beside which the
+    page has less than a tenth as much unlinked text; nor a layout word for a block with most of the
+    text that is left then; nor any name around an article that outweighs all text outside asides. If
+    hardly any text would be left, layout words do not count at all.
+    """
+    sizes, in_articles, by_article = Counter(), Counter(), Counter()
+    for text, linked, at in blocks:
+        if not at.aside:
+            size = max(0, len(text) - linked)
+            sizes[at.mark] += size
+            if at.article:
+                in_articles[at.mark] += size
+                by_article[at.article] += size
+    inside = _summed_up(sizes, marks)
+    named = [m not in layout and 10 * (inside[0] - n) >= n for m, n in enumerate(inside)]
+    named[0] = False
+
+    def asides() -> list[bool]:
+        out = named[:]
+        for m in range(1, len(marks)):
+            out[m] = out[m] or out[marks[m]]
+        return out
+
+    rest = _summed_up(Counter({m: sizes[m] for m, aside in enumerate(asides()) if not aside}), marks)
+    for m in layout:
+        named[m] = 2 * rest[m] <= rest[0]
+    left = lambda sizes: sum(sizes[m] for m, aside in enumerate(asides()) if not aside)
+    for article, size in by_article.most_common(1):
+        if size > left(sizes):
+            mark = articles[article]
+            while mark:
+                named[mark], mark = False, marks[mark]
+    if left(sizes) < SURGE and not left(in_articles):
+        named = [x and m not in layout for m, x in enumerate(named)]
+    return asides()
+
+
+def page_lines(html: str) -> tuple[list[Line], list[tuple[int, str]]]:
+    """The non-empty text blocks of a page in order, and its containers: the number of the one around
+    each and its own name. Containers named alike in the same place are one. Unclosed elements end
+    with their parent."""
+    blocks: list[tuple[str, int, _Element]] = []
     parts: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool, bool]] = []  # element, in an aside, in an article
+    articles, marks = [0], [0]  # the marked block around each article and around each marked block
+    containers: dict[tuple[int, str], int] = {}
+    layout: set[int] = set()
+    stack = [_Element()]
 
     def flush() -> None:
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                lines.append(Line(text, linked, *(stack[-1][1:] if stack else (False, False))))
+                blocks.append((text, linked, stack[-1]))
             parts.clear()
         linked = 0
 
@@ -81,7 +158,7 @@ def page_lines(html: str) -> list[Line]:
         if m.start() > at:
             parts.append(html[at : m.start()])
             if in_link:
-                linked += m.start() - at
+                linked += len(unescape(html[at : m.start()]))
         at = m.end()
         if not m[3]:
             continue
@@ -97,23 +174,39 @@ def page_lines(html: str) -> list[Line]:
         if name in _VOID:
             continue
         if closing:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].name == name:
                     del stack[i:]
                     break
             continue
-        if stack and name in _CLOSED_BY_NEXT and stack[-1][0] == name:
+        if name in _CLOSED_BY_NEXT and stack[-1].name == name:
             stack.pop()
-        aside, article = stack[-1][1:] if stack else (False, False)
+        _, aside, article, mark, container = stack[-1]
         named = " ".join(x.strip("\"'") for x in _ATTRIBUTE.findall(m[4])) if m[4] else ""
-        if name not in ("html", "body", *_ARTICLE):
-            aside = aside or name in _ASIDE or bool(_ASIDE_WORDS.search(named))
-            aside = aside or not article and (name == "header" or bool(_HEADER_WORDS.search(named)))
-        stack.append((name, aside, article or name in _ARTICLE))
+        if name in _ARTICLE:
+            articles.append(mark)
+            article = len(articles) - 1
+        elif name not in ("html", "body"):
+            aside = aside or name in _ASIDE or not article and name == "header"
+            words = _ASIDE_WORDS.findall(named) + ([] if article else _HEADER_WORDS.findall(named))
+            if words:
+                marks.append(mark)
+                mark = len(marks) - 1
+                if all(map(_LAYOUT_WORDS.search, words)):
+                    layout.add(mark)
+        if name in _CONTAINERS:
+            key = (container, name if name in _ARTICLE else f"{name} {named}")
+            container = containers.setdefault(key, len(containers) + 1)
+        stack.append(_Element(name, aside, article, mark, container))
     if at < len(html):
         parts.append(html[at:])
     flush()
-    return lines
+    asides = _named_asides(blocks, articles, marks, layout)
+    lines = [
+        Line(text, linked, x.aside or asides[x.mark], x.article > 0, x.name in _HEADINGS, x.container)
+        for text, linked, x in blocks
+    ]
+    return lines, [(0, ""), *containers]
 
 
 def _text_runs(weights: list[int], surge: int) -> list[tuple[int, int]]:
@@ -138,7 +231,7 @@ def main_text(html: str | None) -> str:
     run with the most text outside links is taken, or, if no run surges, every line outside asides.
     Short lines inside a run stay. White space inside a block becomes one space.
     """
-    lines = page_lines(html or "")
+    lines, _ = page_lines(html or "")
     if any(x.article and not x.aside for x in lines):
         weights = [len(x.text) if x.article and not x.aside else 0 for x in lines]
         runs = _text_runs(weights, 1)
