@@ -38,6 +38,17 @@ def test_names_of_wrappers_do_not_hide_the_story():
         assert html_text.main_text(page) == want
 
 
+def test_text_around_asides_is_kept_whole():
+    lead = "<h1><a href=x>Title</a></h1><p>By A. Writer<p>1 May"
+    menu = "<div><a href=x>Home</a></div><div><a href=x>News</a></div>"
+    page = (f"{menu}<div id=story>{lead}<p>{FILL}<ul><li><a href=x>One</a><li>Two</ul><p>{FILL}</p>{ADVERT}"
+            f"<p>{FILL}</div><div class=box>{ADVERT}<p>{FILL}</div>")
+    want = f"Title\nBy A. Writer\n1 May\n{TEXT}\nOne\nTwo\n{TEXT}\n{TEXT}"
+    assert html_text.main_text(page) == want
+    parts = f"<section><p>{FILL}<p>{FILL}</section>{ADVERT}" * 3
+    assert html_text.main_text(f"<div id=story>{parts}</div>") == "\n".join([TEXT] * 6)
+
+
 def test_archive_round_trip(spark, tmp_dir):
     rows = [(3, "http://a", "same"), (1, "http://b", "same"), (2, None, ""), (4, "http://d\r\nX: y", None), (5, "e", "é" * 99_999)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that each block element becomes a line. Text lengths are summed over a
-sliding window of lines; the main text lies between the line where the sum surges and the line
-where it dives back to nothing. Lines of menus, notices, forms and the like carry no weight.
+sliding window of lines; running text lies between a line where the sum surges and the line where
+it dives back to nothing. The main text is the heaviest such run and all others in its container.
+Lines of menus, notices, forms and the like carry no weight.
 """
 
 from __future__ import annotations
@@ -224,23 +225,65 @@ def _text_runs(weights: list[int], surge: int) -> list[tuple[int, int]]:
     return runs
 
 
+def _home(
+    lines: list[Line], sizes: list[int], containers: list[tuple[int, str]], start: int, end: int
+) -> list[bool]:
+    """For each container whether it lies in the one that holds a run together: the outermost article
+    around most of the run's text, or else the innermost container around most of it."""
+    n_lines, inside = Counter(x.container for x in lines), Counter()
+    for x, size in zip(lines[start:end], sizes[start:end]):
+        parent, name = containers[x.container]
+        # A container of one line is a paragraph.
+        inside[parent if n_lines[x.container] == 1 and name not in _ARTICLE else x.container] += size
+    summed = _summed_up(inside, [parent for parent, _ in containers])
+    at = home = max(i for i, size in enumerate(summed) if not i or 2 * size > summed[0])
+    while at:
+        if containers[at][1] in _ARTICLE:
+            home = at
+        at = containers[at][0]
+    found = [not home]
+    for i, (parent, _) in enumerate(containers[1:], 1):
+        found.append(i == home or found[parent])
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one block a line; empty if it has none.
 
-    If the page marks an article, only its lines have weight and all of them count; otherwise the
-    run with the most text outside links is taken, or, if no run surges, every line outside asides.
-    Short lines inside a run stay. White space inside a block becomes one space.
+    If the page marks an article, all its lines are taken; otherwise the run with the most text outside
+    links and all runs in the same container or in one named alike. The lines that lead up to a run,
+    such as a headline and a date, belong to it. If no run surges, every line outside asides is
+    taken. White space inside a block becomes one space.
     """
-    lines, _ = page_lines(html or "")
+    lines, containers = page_lines(html or "")
     if any(x.article and not x.aside for x in lines):
         weights = [len(x.text) if x.article and not x.aside else 0 for x in lines]
         runs = _text_runs(weights, 1)
         start, end = runs[0][0], runs[-1][1]
-    else:
-        weights = [0 if x.aside else max(0, len(x.text) - x.linked) for x in lines]
-        runs = _text_runs(weights, SURGE) or [(0, len(lines))]
-        start, end = max(runs, key=lambda r: sum(weights[r[0] : r[1]]))
-    return "\n".join(x.text for x, w in zip(lines[start:end], weights[start:end]) if w)
+        return "\n".join(x.text for x, w in zip(lines[start:end], weights[start:end]) if w)
+    sizes = [0 if x.aside else max(0, len(x.text) - x.linked) for x in lines]
+    weights = sizes
+    runs = _text_runs(weights, SURGE)
+    if not runs:
+        return "\n".join(x.text for x in lines if not x.aside)
+    best = max(runs, key=lambda r: sum(sizes[r[0] : r[1]]))
+    home = _home(lines, sizes, containers, *best)
+    kept: list[str] = []
+    last = 0  # end of the run before
+    for start, end in runs:
+        if (start, end) != best and not any(
+            w and home[x.container] for x, w in zip(lines[start:end], weights[start:end])
+        ):
+            last = end
+            continue
+        while start > last and not lines[start - 1].aside:
+            start -= 1
+        # Links before the first line of text or headline are a menu.
+        while not kept and not weights[start] and not lines[start].heading:
+            start += 1
+        kept += [x.text for x in lines[start:end] if not x.aside]
+        last = end
+    return "\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
