@@ -21,6 +21,14 @@ ADVERT = "<div class=ad><p>Buy<p>this<p>now<p>here</div>"
 TEXT = FILL.strip()
 
 
+def test_article_tags_do_not_hide_the_story():
+    card = "<article><a href=x>Another story</a><p>A short teaser.</article>"
+    page = f"<div id=story><h1>Title</h1><p>{FILL}<p>{FILL}</div><div class=cards>{card}{ADVERT}{card}</div>"
+    assert html_text.main_text(page).startswith(f"Title\n{TEXT}\n{TEXT}")
+    page = f"<article><h1>Title</h1><p>{FILL}</p>{ADVERT}<p>End.</article><div class=box>{ADVERT}<p>{FILL}</div>"
+    assert html_text.main_text(page) == f"Title\n{TEXT}\nEnd."
+
+
 def test_names_of_wrappers_do_not_hide_the_story():
     inner = f"<h1>Title</h1><p>{FILL}<p>{FILL}"
     replies = f"<div id=comments>{f'<p>{FILL}' * 9}</div>"

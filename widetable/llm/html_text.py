@@ -3,7 +3,7 @@
 Markup is stripped so that each block element becomes a line. Text lengths are summed over a
 sliding window of lines; running text lies between a line where the sum surges and the line where
 it dives back to nothing. The main text is the heaviest such run and all others in its container.
-Lines of menus, notices, forms and the like carry no weight.
+Lines of menus, notices, forms and the like carry no weight; lines of articles carry more.
 """
 
 from __future__ import annotations
@@ -250,19 +250,15 @@ def _home(
 def main_text(html: str | None) -> str:
     """The main text of a page, one block a line; empty if it has none.
 
-    If the page marks an article, all its lines are taken; otherwise the run with the most text outside
-    links and all runs in the same container or in one named alike. The lines that lead up to a run,
+    It is made of the run with the most text outside links, where text in articles counts double,
+    and of all runs in the same container or in one named alike. The lines that lead up to a run,
     such as a headline and a date, belong to it. If no run surges, every line outside asides is
     taken. White space inside a block becomes one space.
     """
     lines, containers = page_lines(html or "")
-    if any(x.article and not x.aside for x in lines):
-        weights = [len(x.text) if x.article and not x.aside else 0 for x in lines]
-        runs = _text_runs(weights, 1)
-        start, end = runs[0][0], runs[-1][1]
-        return "\n".join(x.text for x, w in zip(lines[start:end], weights[start:end]) if w)
-    sizes = [0 if x.aside else max(0, len(x.text) - x.linked) for x in lines]
-    weights = sizes
+    sizes = [0 if x.aside else max(0, len(x.text) - x.linked) * (1 + x.article) for x in lines]
+    # Every line of an article surges, however short.
+    weights = [n + SURGE * (x.article and not x.aside) for n, x in zip(sizes, lines)]
     runs = _text_runs(weights, SURGE)
     if not runs:
         return "\n".join(x.text for x in lines if not x.aside)
