@@ -55,6 +55,24 @@ def test_plain_personal_data_matches_its_patterns():
         assert pii.plain_spans(text) == want
 
 
+def test_all_data_in_one_tagged_stretch_is_found():
+    class TagsAll:
+        def predict(self, codes):
+            return np.ones(codes.shape, int)
+
+    # Test card numbers and an invented address, order number and phone number.
+    one, two = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    for text, want in (
+        (f"{one} {two}", [("card", one), ("card", two)]),
+        (f"{one} {two} {one} {two} {one} {two} {one}", [("card", x) for x in (one, two) * 3 + (one,)]),
+        ("4111111111111111 5500000000000004", [("card", "4111111111111111"), ("card", "5500000000000004")]),
+        (f"order 58382889437 {one}, paid", [("card", one)]),
+        (f"ann@mail.example.com {one} +49 170 555 0100", [("email", "ann@mail.example.com"), ("card", one), ("phone", "+49 170 555 0100")]),
+    ):
+        spans = sorted(pii.tagged_spans(TagsAll(), [text])[0], key=lambda x: x[1])
+        assert [(k, text[a:b]) for k, a, b in spans] == want
+
+
 def test_tagger_finds_what_the_patterns_miss(spark, odd_docs, no_docs):
     words = ["some plain words that hold nothing of note, only filler for the windows " * 5] * 3
     held_codes, held_tags = pii.labelled_windows(words, 300, seed=99)

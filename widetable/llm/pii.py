@@ -147,9 +147,8 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
             n, start = part[row]
             cuts = [*np.flatnonzero(edges[row]).tolist(), WINDOW]
             for a, b in zip(cuts[::2], cuts[1::2]):
-                span = _best(texts[n], start + a, start + b)
-                if span:
-                    found[n].append((min(a, WINDOW - b), span))
+                for span in _spans_within(texts[n], start + a, start + b):
+                    found[n].append((min(span[1] - start, start + WINDOW - span[2]), span))
     return [_without_overlaps(x) for x in found]
 
 
@@ -159,18 +158,29 @@ _SHAPES = {
 }
 
 
-def _best(text: str, start: int, end: int) -> Span | None:
-    """The longest span among the tagged stretch and its words that is data of some kind. The
-    tagger says where to look; the checks tell the kinds apart."""
+def _spans_within(text: str, start: int, end: int) -> list[Span]:
+    """Spans among the runs of neighbouring words of a tagged stretch that are data of some kind, do
+    not overlap and together cover the most characters. The tagger says where to look; the checks
+    tell the kinds apart."""
     words = [(start + m.start(), start + m.end()) for m in re.finditer(r"\S+", text[start:end])]
-    if not words:
-        return None
-    for a, b in [(words[0][0], words[-1][1]), *sorted(words, key=lambda w: w[0] - w[1])]:
-        a, b = a + len(text[a:b]) - len(text[a:b].lstrip(".,;:)")), a + len(text[a:b].rstrip(".,;:("))
-        for kind in KINDS:
-            if a < b and (span := _checked(kind, text, a, b)):
-                return span
-    return None
+    sizes = [len(_digits(text[a:b])) for a, b in words]
+    best: list[tuple[int, list[Span]]] = [(0, [])]  # for the first words, by their number
+    for last, (_, stop) in enumerate(words):
+        best.append(best[last])
+        digits = 0
+        for first in range(last, -1, -1):
+            digits += sizes[first]
+            if first < last and digits > 19:  # only cards and phone numbers have more than one word
+                break
+            run = text[words[first][0] : stop]
+            a, b = stop - len(run.lstrip(".,;:)")), words[first][0] + len(run.rstrip(".,;:("))
+            for kind in KINDS if first == last else ("card", "phone"):
+                if a < b and (span := _checked(kind, text, a, b)):
+                    covered = best[first][0] + span[2] - span[1]
+                    if covered > best[-1][0]:
+                        best[-1] = covered, [*best[first][1], span]
+                    break
+    return best[-1][1]
 
 
 def _checked(kind: str, text: str, start: int, end: int) -> Span | None:
