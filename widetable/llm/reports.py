@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetable.llm import (
-    decontaminate, html_text, katz, line_dedup, pieces, pii, quality, sharding, simhash, warc,
+    decontaminate, html_text, katz, line_dedup, pieces, pii, quality, repeats, sharding, simhash, warc,
 )
 from widetable.llm.tables import read_table
 from widetable.session import new_output_dir
@@ -102,3 +102,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the quality rules, and whether each document passes them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.quality_measures(docs).select("doc_id", "quality.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of what is left of it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return repeats.remove_repeats(docs).select(
+        "doc_id", (F.length("kept") + size).alias("n_bytes"), size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
