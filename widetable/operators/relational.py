@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from widetable.session import stored
+
 # A dimension is broadcast only when its measured in-memory size is below this many bytes.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -30,12 +31,12 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
 
 
 def prepare_dimension(dim: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Persist a dimension, measure it, and mark it for broadcast only if it is proven small.
+    """Store a dimension, measure it, and mark it for broadcast only if it is proven small.
 
     A dimension above the bound is returned unmarked, so the join shuffles both sides on the key
     and adaptive execution can split a hot key's partition.
     """
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    dim = stored(dim, "dimension")
     _, size = measured_size(dim)
     return F.broadcast(dim) if size <= max_broadcast_bytes else dim
 

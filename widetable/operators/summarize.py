@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from widetable.session import stored
+
 
 def _is_text(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, T.StringType)
@@ -112,7 +114,7 @@ def ordered_rank(df: DataFrame, order: list[Column], name: str, group: str | Non
     sorted_df = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
     )
-    sorted_df = sorted_df.persist()
+    sorted_df = stored(sorted_df, "sorted")  # a row keeps the task and place that it got here
     counts = sorted(
         (r._part, r.n) for r in sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
     )
