@@ -29,9 +29,17 @@ def test_parts_with_other_names_append_by_position(spark, tmp_dir):
     assert Counter(map(tuple, got.collect())) == Counter(want)
 
 
-def test_part_of_another_width_is_an_error(spark, tmp_dir):
-    path = _deliver(spark, tmp_dir, [(["id", "a"], [(1, "x")]), (["id", "a", "b"], [(2, "y", "z")])])
-    with pytest.raises(ValueError, match="3 columns"):
+def test_same_names_in_another_order_append_by_position(spark, tmp_dir):
+    parts = [(["id", "a", "b"], [(1, "x", "y")]), (["id", "b", "a"], [(2, "p", "q")])]
+    got = tables.read_household_wide(spark, _deliver(spark, tmp_dir, parts))
+    assert got.columns == ["id", "a", "b"]
+    assert sorted(map(tuple, got.collect())) == [(1, "x", "y"), (2, "p", "q")]
+
+
+@pytest.mark.parametrize(("names", "row"), [(["id", "a", "b", "c"], (2, "x", "y", "z")), (["id", "a"], (2, "x"))])
+def test_part_of_another_width_is_an_error(spark, tmp_dir, names, row):
+    path = _deliver(spark, tmp_dir, [(["id", "a", "b"], [(1, "x", "y")]), (names, [row])])
+    with pytest.raises(ValueError, match=f"{len(row)} columns, expected 3"):
         tables.read_household_wide(spark, path)
 
 

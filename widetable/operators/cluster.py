@@ -2,14 +2,15 @@
 
 MLlib's k-means (k-means|| seeding, Lloyd iterations on the executors) gives the starting
 centres. Lloyd passes then continue until no row changes cluster, so every row sits with its
-nearest centre and every centre is the mean of its members. Each pass is one Spark job: rows are
-assigned inside tasks with a vectorised distance computation against the broadcast centres
-(bounded by k x d), and the per-cluster means are reduced with MLlib's summarizer, whose partial
-aggregation ships at most k partial sums per task.
+nearest centre and every centre is the mean of its members. Each pass is one Spark job: tasks assign
+their rows to the broadcast centres (bounded by k x d) and send back one sum and count per cluster,
+which Spark adds up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -23,55 +24,70 @@ from pyspark.sql import types as T
 SWEEP_PASSES = 1000
 
 
-def assign(df: DataFrame, col: str, centres: np.ndarray, previous: np.ndarray | None = None) -> DataFrame:
-    """Add ``cluster`` (nearest centre), ``sq_distance`` and ``moved`` (differs from the nearest
-    of ``previous``) to each row; ``col`` is an array<double> column."""
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast((centres, previous))
-    fields = df.schema.fieldNames()
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField("cluster", T.IntegerType()), T.StructField("sq_distance", T.DoubleType()),
-           T.StructField("moved", T.BooleanType())]
-    )
-
-    # Self-contained (no module-level references) so it ships to Python workers by value.
-    def run(batches):
-        import numpy as np
-
-        def nearest(x, c):
-            d2 = (x * x).sum(1)[:, None] - 2.0 * x @ c.T + (c * c).sum(1)[None, :]
-            return d2.argmin(1)
-
-        c, prev = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf[col].to_numpy()).astype(float)
-            idx = nearest(x, c)
-            diff = x - c[idx]
-            out = pdf[fields].copy()
-            out["cluster"] = idx.astype("int32")
-            out["sq_distance"] = (diff * diff).sum(1)
-            out["moved"] = True if prev is None else nearest(x, prev) != idx
-            yield out
-
-    return df.mapInPandas(run, schema)
-
-
-def _cluster_means(assigned: DataFrame, col: str) -> tuple[np.ndarray, np.ndarray, int]:
-    """Member means, cluster ids and moved-row count: k rows of d values, bounded by the model."""
-    agg = (
-        assigned.withColumn("_v", array_to_vector(col))
-        .groupBy("cluster")
-        .agg(Summarizer.mean(F.col("_v")).alias("m"), F.count(F.lit(1)).alias("n"),
-             F.count(F.when(F.col("moved"), 1)).alias("moved"))
-        .orderBy("cluster")
-        .collect()
-    )
-    means = np.array([r.m.toArray() for r in agg])
-    ids = np.array([r.cluster for r in agg])
-    return ids, means, int(sum(r.moved for r in agg))
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of the nearest centre of each row of ``x``."""
+    return ((centres * centres).sum(1) - 2.0 * x @ centres.T).argmin(1)
+
+
+def _matrix(batch, col: str) -> np.ndarray:
+    """The vectors of an Arrow batch that has rows as the rows of a matrix."""
+    return batch.column(col).flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def assign(df: DataFrame, col: str, centres: np.ndarray) -> DataFrame:
+    """``df`` with ``cluster`` (nearest centre) and ``sq_distance`` instead of the vectors ``col``
+    (array<double>), which Python does not send back."""
+    import pyarrow as pa
+
+    sent = df.sparkSession.sparkContext.broadcast(centres)
+    kept = [c for c in df.columns if c != col]
+    schema = T.StructType(df.select(*kept).schema.fields).add("cluster", "integer").add("sq_distance", "double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = _matrix(batch, col)
+                cluster = _nearest(x, sent.value)
+                distance = ((x - sent.value[cluster]) ** 2).sum(1)
+                columns = [*[batch.column(c) for c in kept], pa.array(cluster.astype(np.int32)), pa.array(distance)]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def _cluster_means(df: DataFrame, col: str, centres: np.ndarray, previous: np.ndarray | None):
+    """Ids and member means of the clusters around ``centres``, and how many rows are in another cluster
+    than around ``previous``. Each task sends back one sum and count per cluster, and no rows."""
+    import pyarrow as pa
+
+    sent = df.sparkSession.sparkContext.broadcast((centres, previous))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, previous = sent.value
+        sums, counts = np.zeros(centres.shape), np.zeros((len(centres), 2), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                x = _matrix(batch, col)
+                cluster = _nearest(x, centres)
+                moved = cluster != _nearest(x, previous) if previous is not None else np.ones(len(x), bool)
+                order = np.argsort(cluster, kind="stable")
+                found, first = np.unique(cluster[order], return_index=True)
+                sums[found] += np.add.reduceat(x[order], first)
+                counts[:, 0] += np.bincount(cluster, minlength=len(centres))
+                counts[:, 1] += np.bincount(cluster[moved], minlength=len(centres))
+        at = np.flatnonzero(counts[:, 0])
+        ends = np.arange(len(at) + 1, dtype=np.int32) * centres.shape[1]
+        columns = [pa.array(at), pa.array(counts[at, 0]), pa.array(counts[at, 1]),
+                   pa.ListArray.from_arrays(ends, sums[at].ravel())]
+        yield pa.RecordBatch.from_arrays(columns, ["cluster", "n", "moved", "sums"])
+
+    parts = df.select(col).mapInArrow(run, "cluster long, n long, moved long, sums array<double>")
+    total = Summarizer.sum(array_to_vector("sums")).alias("total")
+    rows = parts.groupBy("cluster").agg(total, F.sum("n").alias("n"), F.sum("moved").alias("moved"))
+    rows = rows.orderBy("cluster").collect()  # k sums: bounded by the model
+    sent.destroy()
+    means = np.array([r.total.toArray() / r.n for r in rows])
+    return np.array([r.cluster for r in rows]), means, sum(r.moved for r in rows)
 
 
 def _mean_centre(vectors: DataFrame) -> np.ndarray:
@@ -97,8 +113,7 @@ def stable_kmeans(df: DataFrame, col: str, k: int, seed: int = 1, max_passes: in
     centres = np.array([c for c in model.clusterCenters()])
     previous = None
     for passes in range(1, max_passes + 1):
-        assigned = assign(base, col, centres, previous)
-        ids, means, moved = _cluster_means(assigned, col)
+        ids, means, moved = _cluster_means(base, col, centres, previous)
         if previous is not None and moved == 0 and len(ids) == len(centres):
             # The assignment under ``centres`` equals the one under ``previous`` whose member
             # means are ``centres``: the partition is stable.

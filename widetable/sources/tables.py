@@ -8,6 +8,8 @@ because its attribute columns are discovered at run time.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,36 +117,47 @@ def _parquet_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(files, key=lambda f: os.path.basename(f))
 
 
+def _column_names(spark: SparkSession, files: list[str]) -> list[tuple[str, ...]]:
+    """Each Parquet file's column names in stored order, from the footers alone (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def names(file: str) -> tuple[str, ...]:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return tuple(schema.getFieldName(i) for i in range(schema.getFieldCount()))
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(names, files))
+
+
 def read_household_wide(spark: SparkSession, path: str, with_file_name: bool = False,
                         parallel: bool = True) -> DataFrame:
     """Read the household table from one file or a folder of parts.
 
-    If every part has only columns of the first one, all are read in one scan that matches columns by
-    name; a column that a part lacks is null there. One distributed job reads the footers to tell.
-    Otherwise each stretch of parts with common names is appended by position onto the first names,
-    as a row-wise bind would. ``with_file_name`` adds the base name of each row's file as
-    ``file_name``; ``parallel`` is as in :func:`read_tunings`.
+    Parts are appended by column position onto the names of the first one, whatever theirs are; a part
+    of another width is an error. Parts with the same names in the same order share one scan.
+    ``with_file_name`` adds the base name of each row's file as ``file_name``; ``parallel`` is as in
+    :func:`read_tunings`.
     """
-    widen = spread if parallel else (lambda df: df)
-
-    def scan(schema: T.StructType, *paths: str) -> DataFrame:
-        df = spark.read.schema(schema).parquet(*paths)
+    def scan(*paths: str, like: str) -> DataFrame:
+        df = spark.read.schema(spark.read.parquet(like).schema).parquet(*paths)
         return df.select("*", F.col("_metadata.file_name").alias("file_name")) if with_file_name else df
 
-    def stretches(files: list[str], *paths: str) -> list[DataFrame]:
-        """One scan of ``paths``, which hold ``files``, or those of both halves if names differ."""
-        first = spark.read.parquet(files[0]).schema
-        if len(files) == 1 or spark.read.option("mergeSchema", True).parquet(*paths).columns == first.names:
-            return [scan(first, *paths)]
-        half = len(files) // 2
-        return stretches(files[:half], *files[:half]) + stretches(files[half:], *files[half:])
-
     files = _parquet_files(spark, path)
-    if not files:
-        return widen(scan(spark.read.parquet(path).schema, path))
-    first, *others = stretches(files, path)
-    for part in others:
-        if len(part.columns) != len(first.columns):
-            raise ValueError(f"a household part has {len(part.columns)} columns, expected {len(first.columns)}")
-        first = first.union(part.toDF(*first.columns))
-    return widen(first)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, names in zip(files, _column_names(spark, files)):
+        groups.setdefault(names, []).append(file)
+    for names in groups:
+        if len(names) != len(next(iter(groups))):
+            raise ValueError(f"a household part has {len(names)} columns, expected {len(next(iter(groups)))}")
+    if len(groups) <= 1:
+        df = scan(path, like=files[0] if files else path)
+    else:
+        first, *others = (scan(*group, like=group[0]) for group in groups.values())
+        df = reduce(lambda whole, part: whole.union(part.toDF(*first.columns)), others, first)
+    return spread(df) if parallel else df
