@@ -1,6 +1,7 @@
 """Main text and archives of invented web pages."""
 
 import os
+import time
 
 from widetable.llm import html_text, warc
 
@@ -67,3 +68,22 @@ def test_archive_round_trip(spark, tmp_dir):
     assert {k: r.refers_to for k, r in found.items()} == {1: None, 2: None, 3: "1", 4: "2", 5: None}
     assert found[2].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"  # SHA-1 of no bytes
     assert spark.read.parquet(f"{path}/payloads").count() == 3
+
+
+def test_text_beside_the_article_is_left_out():
+    inner = f"<h1>Title</h1><p>{FILL}<p>{FILL}<p>{FILL}"
+    for name in ("more-stories", "author-bio", "latest", "box7"):
+        beside = f"<div class={name}><h3>Read on</h3><p>{FILL}</div>"
+        for page in (f"<article>{inner}</article>", f"<main>{inner}</main>", f"<div class=story>{inner}</div>"):
+            assert html_text.main_text(f"{beside}{page}{beside}") == f"Title\n{TEXT}\n{TEXT}\n{TEXT}"
+    page = f"<h1>Title</h1><p>1 May</p><div class=story><p>{FILL}<p>{FILL}</div>"
+    assert html_text.main_text(page) == f"Title\n1 May\n{TEXT}\n{TEXT}"
+
+
+def test_broken_markup_takes_no_longer():
+    start = time.process_time()
+    for part in ('<a "', "<a '", "<div>", "<script ", "<!", '<p class="x'):
+        html_text.main_text(part * (1_000_000 // len(part)))
+    html_text.main_text("<div>" * 100_000 + "</p>" * 100_000)
+    assert time.process_time() - start < 60
+    assert html_text.main_text(f'<p>{FILL}<a href="x>link</a><p>{FILL}').endswith(TEXT)

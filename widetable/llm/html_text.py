@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 WINDOW = 3  # lines summed on either side of a line's start
 SURGE = 80  # characters in a window that mark the start of running text
 
-_TOKEN = re.compile(
+# Comments, elements without text, and tags with their attributes.
+_OTHER = (
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?][^>]*>",
-    re.I | re.S,
+    r"|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)"
 )
+_TOKEN = re.compile(_OTHER + r"((?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^>\"'])*+)(>|\Z)", re.I | re.S)
+_BROKEN = re.compile(_OTHER + r"([^>]*)(>|\Z)", re.I | re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 # Elements that end a line.
@@ -70,6 +73,7 @@ class Line(NamedTuple):
     article: bool
     heading: bool
     container: int
+    title: bool  # the page's first-level heading
 
 
 class _Element(NamedTuple):
@@ -133,6 +137,17 @@ def _named_asides(
     return asides()
 
 
+def _tokens(html: str) -> Iterator[re.Match]:
+    """The markup of a page. From a tag on whose quotes never close, quotes are taken as text."""
+    at, pattern = 0, _TOKEN
+    while m := pattern.search(html, at):
+        if m[3] and not m[5] and pattern is _TOKEN:
+            at, pattern = m.start(), _BROKEN
+            continue
+        yield m
+        at = m.end()
+
+
 def page_lines(html: str) -> tuple[list[Line], list[tuple[int, str]]]:
     """The non-empty text blocks of a page in order, and its containers: the number of the one around
     each and its own name. Containers named alike in the same place are one. Unclosed elements end
@@ -144,6 +159,7 @@ def page_lines(html: str) -> tuple[list[Line], list[tuple[int, str]]]:
     containers: dict[tuple[int, str], int] = {}
     layout: set[int] = set()
     stack = [_Element()]
+    opened = Counter()  # elements in the stack by name
 
     def flush() -> None:
         nonlocal linked
@@ -155,7 +171,7 @@ def page_lines(html: str) -> tuple[list[Line], list[tuple[int, str]]]:
         linked = 0
 
     at, in_link = 0, False
-    for m in _TOKEN.finditer(html):
+    for m in _tokens(html):
         if m.start() > at:
             parts.append(html[at : m.start()])
             if in_link:
@@ -175,13 +191,14 @@ def page_lines(html: str) -> tuple[list[Line], list[tuple[int, str]]]:
         if name in _VOID:
             continue
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].name == name:
-                    del stack[i:]
+            while opened[name]:
+                ended = stack.pop().name
+                opened[ended] -= 1
+                if ended == name:
                     break
             continue
         if name in _CLOSED_BY_NEXT and stack[-1].name == name:
-            stack.pop()
+            opened[stack.pop().name] -= 1
         _, aside, article, mark, container = stack[-1]
         named = " ".join(x.strip("\"'") for x in _ATTRIBUTE.findall(m[4])) if m[4] else ""
         if name in _ARTICLE:
@@ -199,12 +216,14 @@ def page_lines(html: str) -> tuple[list[Line], list[tuple[int, str]]]:
             key = (container, name if name in _ARTICLE else f"{name} {named}")
             container = containers.setdefault(key, len(containers) + 1)
         stack.append(_Element(name, aside, article, mark, container))
+        opened[name] += 1
     if at < len(html):
         parts.append(html[at:])
     flush()
     asides = _named_asides(blocks, articles, marks, layout)
     lines = [
-        Line(text, linked, x.aside or asides[x.mark], x.article > 0, x.name in _HEADINGS, x.container)
+        Line(text, linked, x.aside or asides[x.mark], x.article > 0, x.name in _HEADINGS, x.container,
+             x.name == "h1")
         for text, linked, x in blocks
     ]
     return lines, [(0, ""), *containers]
@@ -252,8 +271,9 @@ def main_text(html: str | None) -> str:
 
     It is made of the run with the most text outside links, where text in articles counts double,
     and of all runs in the same container or in one named alike. The lines that lead up to a run,
-    such as a headline and a date, belong to it. If no run surges, every line outside asides is
-    taken. White space inside a block becomes one space.
+    such as a headline and a date, belong to it. Other text beside the container is left out; only
+    the page's title and what follows it may stand before it. If no run surges, every line outside
+    asides is taken. White space inside a block becomes one space.
     """
     lines, containers = page_lines(html or "")
     sizes = [0 if x.aside else max(0, len(x.text) - x.linked) * (1 + x.article) for x in lines]
@@ -264,6 +284,9 @@ def main_text(html: str | None) -> str:
         return "\n".join(x.text for x in lines if not x.aside)
     best = max(runs, key=lambda r: sum(sizes[r[0] : r[1]]))
     home = _home(lines, sizes, containers, *best)
+    first = next(i for i, x in enumerate(lines) if home[x.container] and weights[i])
+    titles = [i for i, x in enumerate(lines[:first]) if x.title and not x.aside]
+    lead = range(titles[-1] if titles else first, first)
     kept: list[str] = []
     last = 0  # end of the run before
     for start, end in runs:
@@ -277,7 +300,8 @@ def main_text(html: str | None) -> str:
         # Links before the first line of text or headline are a menu.
         while not kept and not weights[start] and not lines[start].heading:
             start += 1
-        kept += [x.text for x in lines[start:end] if not x.aside]
+        inside = [i for i in range(start, end) if home[lines[i].container] or i in lead]
+        kept += [lines[i].text for i in inside if not lines[i].aside]
         last = end
     return "\n".join(kept)
 
