@@ -41,3 +41,18 @@ def test_daypart_mix_adds_up(spark, small_dir):
     for r in got:
         shares[r.cluster] += r.share or 0.0
     assert all(s == 0 or abs(s - 1) < 1e-9 for s in shares.values())
+
+
+def test_reach_plan_takes_the_best_programme_each_time(spark, small_dir):
+    viewers = defaultdict(set)
+    for r in read_tunings(spark, small_dir).collect():
+        if r.program_id is not None and r.person_id is not None:
+            viewers[r.program_id].add((r.household_id, r.person_id))
+    everybody, reached, want = set().union(*viewers.values()), set(), []
+    while len(want) < 20 and reached != everybody:
+        best = min(viewers, key=lambda p: (-len(viewers[p] - reached), p))
+        added = len(viewers[best] - reached)
+        reached |= viewers[best]
+        share = len(reached) / len(everybody)
+        want.append((len(want) + 1, best, len(viewers[best]), added, len(reached), share))
+    assert sorted(map(tuple, viewing.program_reach_plan(spark, small_dir).collect())) == want

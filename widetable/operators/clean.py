@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widetable.functions.parsing import parse_decimal_or_nan
-from widetable.operators.profile import attribute_columns, column_profile, melt_parsed
+from widetable.operators.profile import attribute_columns, melt_parsed
 
 
 def cast_all(df: DataFrame, id_col: str = "household_id") -> DataFrame:
@@ -25,14 +25,6 @@ def zero_fill_value(value: str = "value"):
     return F.coalesce(F.nanvl(F.col(value), F.lit(0.0)), F.lit(0.0))
 
 
-def sparse_column_report(df: DataFrame, threshold: int, id_col: str = "household_id") -> DataFrame:
-    """``(column_name, nulls_parsed, kept)``: a column is kept when its parsed nulls <= threshold."""
-    prof = column_profile(df, id_col)
-    return prof.select(
-        "column_name", "nulls_parsed", (F.col("nulls_parsed") <= F.lit(threshold)).alias("kept")
-    )
-
-
 def _clean_values(columns: list[str]):
     """The kept attributes as one array, each parsed with null and NaN set to 0.
 

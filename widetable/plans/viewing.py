@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widetable.operators import relational, summarize, viewing
-from widetable.session import materialized, new_output_dir
+from widetable.session import materialized, new_output_dir, stored
 from widetable.sources.person_table import upsert_days
 from widetable.sources.text import read_typed_tsv
 from widetable.sources import (
@@ -489,3 +489,56 @@ def program_episode_retention(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.coalesce("returned", F.lit(0)) / F.col("base")).alias("retention"),
         )
     )
+
+
+def live_minutes_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the variation in live minutes the values of each dimension explain.
+
+    ``explained`` is the share of the squared deviations that disappears if every record is measured
+    against the mean of its own value instead of the overall mean; ``adjusted`` takes off what as many
+    random groups would explain. One pass over the star serves all dimensions.
+    """
+    rows = star(spark, data_dir).where(F.col(MEASURE).isNotNull())
+    value = ["dimension", "value_text", "value_num"]
+    groups = summarize.melt_dimensions(rows, DIMENSIONS, MEASURE).groupBy(*value).agg(
+        F.count("*").alias("n"), (F.var_pop(MEASURE) * F.count("*")).alias("within")
+    )
+    found = groups.groupBy("dimension").agg(F.count("*").alias("value_count"), F.sum("within").alias("within"))
+    n, total = rows.agg(F.count("*"), F.var_pop(MEASURE) * F.count("*")).first()
+    within, values = F.col("within"), F.coalesce("value_count", F.lit(0))
+    left = within / F.nullif(F.lit(n) - values, F.lit(0)) / F.nullif(F.lit(total or 0.0) / max(n - 1, 1), F.lit(0.0))
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, DIMENSIONS))).alias("dimension"))
+    return names.join(found, "dimension", "left").select(
+        "dimension", values.alias("value_count"),
+        F.greatest(F.lit(0.0), 1 - within / F.nullif(F.lit(total or 0.0), F.lit(0.0))).alias("explained"),
+        (1 - left).alias("adjusted"),
+    )
+
+
+def program_reach_plan(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The programmes that together reach the most viewers, chosen one at a time.
+
+    Each step takes the programme with the most viewers whom no earlier choice reaches (the smaller
+    number on a tie); choosing ends after ``k`` programmes or when nobody is left. A step is one count
+    over a table with one row per viewer, and only the choices come to the driver.
+    """
+    views = read_tunings(spark, data_dir).where("program_id IS NOT NULL AND person_id IS NOT NULL")
+    people = stored(views.groupBy("household_id", "person_id").agg(F.collect_set("program_id").alias("programs")),
+                    "viewer_programs")
+
+    def sizes(rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode("programs").alias("program_id")).groupBy("program_id").agg(
+            F.count("*").alias("viewers"))
+
+    everybody, chosen, left, reached = people.count(), [], people, 0
+    while len(chosen) < k:
+        best = sizes(left).orderBy(F.desc("viewers"), "program_id").first()
+        if best is None:
+            break
+        reached += best.viewers
+        chosen.append((len(chosen) + 1, best.program_id, best.viewers, reached, reached / everybody))
+        left = left.where(~F.array_contains("programs", best.program_id))
+    schema = "step int, program_id bigint, added_viewers bigint, reached_viewers bigint, reached_share double"
+    return spark.createDataFrame(chosen, schema).join(sizes(people), "program_id").select(
+        "step", "program_id", "viewers", "added_viewers", "reached_viewers", "reached_share"
+    )

@@ -395,3 +395,14 @@ PROGRAM_AUDIENCE_PROFILE_SQL = STAR + f""",
   )
 SELECT *, share / nullif(overall_share, 0) AS share_ratio FROM s
 """
+
+LIVE_MINUTES_DRIVERS_SQL = STAR + _DIM_LONG + """,
+  known AS (SELECT * FROM dl WHERE live_mins IS NOT NULL),
+  groups AS (SELECT dimension, value_text, value_num, count(*) AS n, var_pop(live_mins) * count(*) AS within
+             FROM known GROUP BY ALL),
+  totals AS (SELECT dimension, count(*) AS n, var_pop(live_mins) * count(*) AS total FROM known GROUP BY ALL),
+  sums AS (SELECT dimension, count(*)::BIGINT AS value_count, sum(within) AS within FROM groups GROUP BY ALL)
+SELECT dimension, value_count, 1 - within / nullif(total, 0) AS explained,
+       1 - within / nullif(n - value_count, 0) / nullif(total / nullif(n - 1, 0), 0) AS adjusted
+FROM sums JOIN totals USING (dimension)
+"""
