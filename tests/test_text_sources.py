@@ -23,3 +23,12 @@ def test_tsv_reads_header_and_keeps_quotes(spark, tmp_dir):
     assert rows[0] == ("1", "10", 'O\'Brennan\'s "Table', "pilot")
     assert rows[1][3] == ""
     assert read_lines(spark, path).count() == len(lines)
+
+
+def test_empty_delivery_has_no_rows(spark, tmp_dir):
+    from widetable.sources.text import read_typed_tsv
+
+    schema = spark.createDataFrame([], "id long, name string").schema
+    open(f"{tmp_dir}/empty.tsv", "w").close()
+    rows = read_typed_tsv(spark, tmp_dir, schema)
+    assert rows.schema == schema and rows.count() == 0

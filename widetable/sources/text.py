@@ -16,10 +16,11 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated text whose files start with the same header line.
 
     Every field stays a string, an empty one included; quotes are data. Fields that a short line
-    lacks are null, and those beyond the header are left out. Lines equal to the header are not rows.
+    lacks are null, and those beyond the header are left out. Lines equal to the header are not rows. Text without
+    any line has one column without a name and no rows.
     """
     lines = spark.read.text(path)
-    header = lines.first()[0]
+    header = (lines.first() or [""])[0]
     fields = F.split("value", "\t", -1)
     names = header.split("\t")
     return lines.where(F.col("value") != header).select(
@@ -31,9 +32,11 @@ def read_typed_tsv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Tab-separated text as in :func:`read_tsv`, with the columns of ``schema``.
 
     Text columns hold their field exactly. In all others an empty field is null, and one that is not
-    of the column's type is an error.
+    of the column's type is an error. Text without any line has no rows.
     """
     rows = read_tsv(spark, path)
+    if rows.columns == [""]:
+        return spark.createDataFrame([], schema)
     return rows.select(
         *[
             F.col(f.name) if isinstance(f.dataType, T.StringType)
