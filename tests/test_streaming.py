@@ -102,24 +102,26 @@ def test_sliding_counts_resume_and_match_batch(spark, small_dir, tmp_dir):
     assert got == {(r.w.start, r.records, r.households) for r in want.collect()}
 
 
-def test_compacted_log_reads_the_same(spark, small_dir, tmp_dir):
-    from widetable.streaming.sinks import compact, read_latest
-
-    src = os.path.join(tmp_dir, "src")
-    os.makedirs(src)
-    staged = _parts(spark, small_dir, os.path.join(tmp_dir, "staged"))
-    out = os.path.join(tmp_dir, "totals")
-    os.rename(staged[0], os.path.join(src, "a.parquet"))
-    before = jobs.run_program_totals(spark, src, out, max_files_per_trigger=1)
-    assert compact(spark, f"{out}/totals", ["program_id"]) is not None
-    assert sorted(map(tuple, read_latest(spark, f"{out}/totals", ["program_id"]).collect())) == sorted(
-        map(tuple, before.collect()))
-    for i, p in enumerate(staged[1:]):
-        os.rename(p, os.path.join(src, f"b{i}.parquet"))
-    after = jobs.run_program_totals(spark, src, out, max_files_per_trigger=1)
-    t = typed_tunings(read_tunings(spark, small_dir)).where("program_id IS NOT NULL")
-    want = t.groupBy("program_id").agg(F.count(F.lit(1)).alias("records"))
-    assert {r.program_id: r.records for r in after.collect()} == {r.program_id: r.records for r in want.collect()}
+def test_late_reports_do_not_depend_on_the_join(spark, small_dir):
+    from widetable.operators.relational import join_dimension
+    from widetable.operators.viewing import parse_telecasts, telecast_starts
+    from widetable.sources import read_telecast_lines
+
+    starts = telecast_starts(parse_telecasts(read_telecast_lines(spark, small_dir)))
+    records, keys = read_tunings(spark, small_dir), ["program_id", "telecast_key"]
+    want = _multiset(records.join(starts, keys))
+    assert want and _multiset(join_dimension(records, starts, keys)) == want
+    assert _multiset(join_dimension(records, starts, keys, max_broadcast_bytes=0)) == want
+
+
+def test_totals_are_those_of_the_latest_batch(spark, tmp_dir):
+    from widetable.streaming.sinks import read_latest, upsert_batches
+
+    write = upsert_batches(tmp_dir + "/log")
+    for batch, rows in enumerate([[(1, 5), (2, 1)], [(1, 7)], [(3, None)], [(1, 9), (2, None)]]):
+        write(spark.createDataFrame(rows, "k int, total int"), batch)
+    write(spark.createDataFrame([(1, 8)], "k int, total int"), 1)  # replayed
+    assert dict(map(tuple, read_latest(spark, tmp_dir + "/log", ["k"]).collect())) == {1: 9, 2: None, 3: None}
 
 
 def test_telecast_starts_parse_both_date_spellings(spark):

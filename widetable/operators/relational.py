@@ -20,6 +20,8 @@ def _row_bytes(df: DataFrame) -> Column:
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             var.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        elif isinstance(f.dataType, T.ArrayType):  # of fixed-size elements
+            var.append(8 * F.coalesce(F.array_size(F.col(f.name)), F.lit(0)))
     fixed = F.lit(8 * (len(df.columns) + 1))
     return reduce(lambda a, b: a + b, var, fixed)
 
@@ -41,6 +43,22 @@ def prepare_dimension(dim: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCA
     return F.broadcast(dim) if size <= max_broadcast_bytes else dim
 
 
+def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], parts: int = 16,
+                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Inner join of a fact, also a streamed one, to a dimension that is stored and measured first.
+
+    A small dimension is broadcast. A larger one is joined by a shuffle in which the fact rows of
+    each key go to ``parts`` tasks, each with its own copy of the key's dimension rows: streams have
+    no adaptive execution to split a hot key.
+    """
+    dim = stored(dim, "dimension")
+    if measured_size(dim)[1] <= max_broadcast_bytes:
+        return fact.join(F.broadcast(dim), keys)
+    part = F.pmod(F.xxhash64(*fact.columns), F.lit(parts)).cast("int")
+    copies = dim.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return fact.withColumn("_part", part).join(copies, [*keys, "_part"]).drop("_part")
+
+
 def join_fanout(fact: DataFrame, dim: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add to each fact row the number of ``dim`` rows sharing its key (0 when none).
 

@@ -403,12 +403,16 @@ def viewing_star_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     out: a later delivery never stands in for a missing earlier one.
     """
     aired = telecasts(spark, data_dir).withColumn("aired", viewing.broadcast_day()).where("aired IS NOT NULL")
-    history = viewer_history(spark, data_dir).drop("conflict")
+    persons = read_viewers(spark, data_dir).distinct()
+    deliveries = persons.groupBy(*viewing.PERSON_KEY).agg(F.collect_set("as_of_date").alias("days"))
+    # Each record finds the one delivery day that was current, and then joins that day's rows only.
+    current = F.array_max(F.filter("days", lambda day: day <= F.col("aired")))
     joined = (
         tunings_typed_minutes(spark, data_dir)
         .join(relational.prepare_dimension(aired), viewing.TELECAST_KEY)
-        .join(relational.prepare_dimension(history), viewing.PERSON_KEY)
-        .where("valid_from <= aired AND (valid_to IS NULL OR valid_to >= aired)")
+        .join(relational.prepare_dimension(deliveries), viewing.PERSON_KEY)
+        .withColumn("as_of_date", current)
+        .join(relational.prepare_dimension(persons), [*viewing.PERSON_KEY, "as_of_date"])
     )
     keys = {*viewing.PERSON_KEY, *viewing.TELECAST_KEY}
     person = [c for c in VIEWERS_SCHEMA.names if c not in keys]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widetable.operators.relational import join_dimension
 from widetable.operators.viewing import parse_telecasts, telecast_starts, typed_tunings
 from widetable.session import new_output_dir
 from widetable.sources import TUNINGS_SCHEMA, read_telecast_lines, table_path
@@ -61,7 +62,7 @@ def live_minutes_by_program(records: DataFrame) -> DataFrame:
 def run_program_totals(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-programme totals in ``out``; returns the current totals."""
     agg = live_minutes_by_program(read_tunings_stream(spark, source, max_files_per_trigger))
-    run_update_stream(agg, f"{out}/totals", f"{out}/checkpoint", ["program_id"])
+    run_update_stream(agg, f"{out}/totals", f"{out}/checkpoint")
     return read_latest(spark, f"{out}/totals", ["program_id"])
 
 
@@ -85,23 +86,22 @@ def stream_daily_reported_minutes(spark: SparkSession, data_dir: str) -> DataFra
     """Daily totals of reported viewing by report day, late arrivals included."""
     out = new_output_dir(spark, "daily_minutes_stream")
     agg = daily_reported_minutes(read_tunings_stream(spark, table_path(data_dir, "tunings")))
-    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint", ["window_start"])
+    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint")
     d = read_latest(spark, f"{out}/days", ["window_start"])
     return d.select("window_start", "window_end", "records",
                     F.coalesce("live_minutes", F.lit(0.0)).alias("live_minutes"))
 
 
-def window_household_counts(records: DataFrame) -> DataFrame:
-    """Records per (one-hour window sliding by 15 minutes, household) of a batch of rows."""
-    w = F.window("reported_at", "1 hour", "15 minutes")
-    return records.groupBy(w.alias("w"), "household_id").agg(F.count(F.lit(1)).alias("records")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "household_id", "records",
+def quarter_hour_counts(records: DataFrame) -> DataFrame:
+    """Records per (quarter of an hour, household) of a batch of rows."""
+    quarter = F.window("reported_at", "15 minutes")
+    return records.groupBy(quarter.alias("w"), "household_id").agg(F.count(F.lit(1)).alias("records")).select(
+        F.col("w.start").alias("quarter"), "household_id", "records"
     )
 
 
 def run_partial_counts(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> None:
-    """Write each micro-batch's (window, household) record counts to its own batch folder.
+    """Write each micro-batch's (quarter of an hour, household) record counts to its own batch folder.
 
     The stream itself keeps no aggregation state: windows accept rows however late, so a
     stateful aggregate would grow with every window ever seen. Partial counts per batch are
@@ -110,7 +110,7 @@ def run_partial_counts(spark: SparkSession, source: str, out: str, max_files_per
     stream = read_tunings_stream(spark, source, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        window_household_counts(batch).write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+        quarter_hour_counts(batch).write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
 
     q = (
         stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
@@ -120,14 +120,19 @@ def run_partial_counts(spark: SparkSession, source: str, out: str, max_files_per
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Records and distinct households per window from the summed partial counts."""
-    partials = spark.read.parquet(f"{out}/partials")
-    per_household = partials.groupBy("window_start", "window_end", "household_id").agg(
+    """Records and distinct households per one-hour window sliding by 15 minutes. Each quarter of an
+    hour lies in four windows; its partial counts are summed before they are added to them."""
+    quarters = spark.read.parquet(f"{out}/partials").groupBy("quarter", "household_id").agg(
         F.sum("records").alias("records")
     )
-    return per_household.groupBy("window_start", "window_end").agg(
+    starts = F.array(*[F.col("quarter") - F.expr(f"INTERVAL {m} MINUTES") for m in (0, 15, 30, 45)])
+    per_household = quarters.select(F.explode(starts).alias("window_start"), "household_id", "records").groupBy(
+        "window_start", "household_id").agg(F.sum("records").alias("records"))
+    counts = per_household.groupBy("window_start").agg(
         F.sum("records").alias("records"), F.count(F.lit(1)).alias("households")
     )
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return counts.select("window_start", end.alias("window_end"), "records", "households")
 
 
 def stream_sliding_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +144,9 @@ def stream_sliding_report_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def late_reports_by_day(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Per broadcast day: joined records, those reported over 24 hours after the start, and
-    those reported before it. The telecast side is a static dimension joined to each batch."""
-    j = records.join(starts, ["program_id", "telecast_key"])
+    those reported before it. The telecast side is a static dimension, stored once and joined to
+    each batch."""
+    j = join_dimension(records, starts, ["program_id", "telecast_key"])
     late = F.col("reported_at") > F.col("start") + F.expr("INTERVAL 24 HOURS")
     early = F.col("reported_at") < F.col("start")
     return j.groupBy(F.to_date("start").alias("broadcast_day")).agg(
@@ -155,5 +161,5 @@ def stream_late_reports_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "late_reports_stream")
     starts = telecast_starts(parse_telecasts(read_telecast_lines(spark, data_dir)))
     agg = late_reports_by_day(read_tunings_stream(spark, table_path(data_dir, "tunings")), starts)
-    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint", ["broadcast_day"])
+    run_update_stream(agg, f"{out}/days", f"{out}/checkpoint")
     return read_latest(spark, f"{out}/days", ["broadcast_day"])

@@ -1,24 +1,16 @@
 """Restartable sinks for streaming aggregates.
 
 A streaming aggregate in update mode emits, per micro-batch, the keys whose totals changed. Each
-batch is written to its own folder named by the batch id, replacing any earlier attempt, so a
-batch replayed after a failure overwrites itself instead of adding rows. Reading takes, per key,
-the row of the latest batch: a grouped ``max_by``, partially aggregated before its shuffle.
-
-Compaction writes the current state as a snapshot covering every batch up to an id and
-publishes it with a marker; later reads take the newest published snapshot plus the batches
-after it, so a long-running stream is not re-read from its first batch. Nothing is deleted.
+batch is written as plain Parquet to its own folder named by the batch id, replacing any earlier
+attempt, so a batch replayed after a failure overwrites itself instead of adding rows. Reading takes,
+per key, the row of the latest batch: a grouped ``max_by``, partially aggregated before its shuffle.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetable.session import publish
-
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream source path: folders stay as they are; a single file becomes a glob that
@@ -41,9 +33,8 @@ def upsert_batches(out_root: str):
     return write
 
 
-def run_update_stream(agg: DataFrame, out_root: str, checkpoint: str, keys: list[str] | None = None) -> None:
-    """Run an aggregating stream over everything available now, upserting into ``out_root``;
-    with ``keys``, compact the log afterwards.
+def run_update_stream(agg: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Run an aggregating stream over everything available now, upserting into ``out_root``.
 
     Progress and aggregation state live in ``checkpoint``; starting again with the same folders
     resumes after the last committed batch.
@@ -56,62 +47,13 @@ def run_update_stream(agg: DataFrame, out_root: str, checkpoint: str, keys: list
         .start()
     )
     q.awaitTermination()
-    if keys:
-        compact(agg.sparkSession, out_root, keys)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _snapshot(spark: SparkSession, out_root: str) -> tuple[int, str] | None:
-    """Highest batch id covered by a published snapshot of ``out_root`` and its folder, if any."""
-    p, fs = _fs(spark, f"{out_root}_snapshots")
-    if not fs.exists(p):
-        return None
-    ids = [int(st.getPath().getName()[len("upto="):-len(".done")]) for st in fs.listStatus(p)
-           if st.getPath().getName().startswith("upto=") and st.getPath().getName().endswith(".done")]
-    if not ids:
-        return None
-    upto = max(ids)
-    marker, mfs = _fs(spark, f"{out_root}_snapshots/upto={upto}.done")
-    stream = mfs.open(marker)
-    try:
-        jvm = spark.sparkContext._jvm
-        folder = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
-    return upto, folder
 
 
 def read_latest(spark: SparkSession, out_root: str, keys: list[str]) -> DataFrame:
-    """Current state of an upsert log: per key, the values from the latest batch (starting from
-    the newest published snapshot when there is one)."""
+    """Current state of the batches under ``out_root``: per key, the values from the latest batch."""
     log = spark.read.parquet(out_root)
-    found = _snapshot(spark, out_root)
-    if found is not None:
-        upto, folder = found
-        snap = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
-        log = snap.unionByName(log.where(F.col("batch_id") > upto).select(*snap.columns))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, out_root: str, keys: list[str]) -> int | None:
-    """Write the current state as a snapshot covering every batch so far and publish it."""
-    p, fs = _fs(spark, out_root)
-    if not fs.exists(p):
-        return None
-    upto = spark.read.parquet(out_root).agg(F.max("batch_id")).first()[0]
-    found = _snapshot(spark, out_root)
-    if upto is None or (found is not None and found[0] == upto):
-        return upto
-    folder = f"{out_root}_snapshots/snap-{uuid.uuid4().hex[:12]}"
-    read_latest(spark, out_root, keys).write.parquet(folder)
-    publish(spark, f"{out_root}_snapshots/upto={upto}.done", folder)
-    return upto
