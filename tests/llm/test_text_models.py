@@ -1,13 +1,17 @@
 """Personal data, tokens, the language model and contamination: round trips and brute force."""
 
+import hashlib
 import math
 import os
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from widetable.llm import decontaminate, katz, pieces, pii
 
@@ -26,6 +30,26 @@ def test_pieces_equal_the_library_and_cover_the_text(odd_docs, no_docs, model_pa
     assert pieces.encode_documents(no_docs, model_path).count() == 0
 
 
+def test_digests_are_those_of_the_pieces(odd_docs, no_docs, model_path):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    docs = odd_docs.withColumn("pieces", F.col("text")).withColumn("row", F.lit(1))
+    for r in pieces.piece_digests(docs, model_path).collect():
+        ids = library.encode(r.pieces or "")
+        assert (r.n_tokens, r.row) == (len(ids), 1)
+        assert r.ids_sha256 == sha(",".join(map(str, ids)).encode())
+        assert r.decoded_sha256 == sha(library.decode(ids).encode() if ids else b"")
+        ends, at = [], 0  # the model maps no characters: pieces stand side by side in the text
+        data = (r.pieces or "").encode()
+        for n, i in enumerate(ids):
+            start = at
+            for c in "?" if library.is_byte(i) else library.id_to_piece(i)[n == 0 :]:
+                at += 1 if data[at : at + 1] == b" " else len(c.encode())
+            ends.append((start, at))
+        assert at == len(data) and r.spans_sha256 == sha(np.array(ends, "<i4").tobytes())
+    assert pieces.piece_digests(no_docs, model_path).count() == 0
+
+
 def test_character_map_takes_the_longest_prefix():
     # A hand-made trie that maps "a" to "x": the root's children start at unit 1 ^ letter.
     units = [0] * 512
@@ -84,7 +108,8 @@ def test_tagger_finds_what_the_patterns_miss(spark, odd_docs, no_docs):
     text = "order 58382889437 4111111111111111 was paid"  # an invented order and a test card
     assert pii.plain_spans(text) == []
     assert ("card", 18, 34) in pii.tagged_spans(tagger, [text])[0]
-    assert pii.find_personal_data(odd_docs, tagger).count() == 8
+    clash = odd_docs.withColumn("found", F.lit("own"))
+    assert [r.found for r in pii.find_personal_data(clash, tagger).collect()] == ["own"] * 8
     assert pii.find_personal_data(no_docs, tagger).count() == 0
 
 
@@ -102,6 +127,42 @@ def test_contamination_equals_brute_force(spark, odd_docs, no_docs):
     assert decontaminate.find_contamination(no_docs, bench.limit(0)).count() == 0
 
 
+def _runs_in(words, item, window):
+    """Mask of the words inside any run of the item, by comparing every run of both."""
+    size, hit = min(window, len(item)), [False] * len(words)
+    for i in range(len(words) - size + 1):
+        if size and any(words[i : i + size] == item[j : j + size] for j in range(len(item) - size + 1)):
+            hit[i : i + size] = [True] * size
+    return hit
+
+
+def test_contamination_of_random_texts_equals_brute_force(spark):
+    rng = random.Random(8)
+    made = lambda most: " ".join(rng.choice(["ab", "Ab", "c", "d-e", "é"]) for _ in range(rng.randrange(most)))
+    items = {f"i{n}": made(40 if n % 3 else 14) for n in range(60)}
+    items |= {"none": "", "same": items["i1"]}
+    texts = [made(90) for _ in range(150)] + [f"{made(9)} {items[f'i{n}']} {made(9)}" for n in range(60)] + ["", None]
+    bench = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("text2", F.lit(1))
+    split = lambda t: re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", (t or "").lower())
+    rows = decontaminate.find_contamination(docs, bench).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = split(texts[r.doc_id])
+        masks = {i: _runs_in(words, split(t), 13) for i, t in items.items()}
+        found = r.contamination
+        assert (found.n_words, found.n_hit) == (len(words), sum(map(any, zip(*masks.values()))))
+        assert found["items"] == sorted(i for i, m in masks.items() if any(m))
+
+
+def test_repetitive_texts_are_compared_in_linear_time():
+    words, item = [b"a"] * 200_000, decontaminate.Item("a " * 20_000, 13)
+    start = time.process_time()
+    grams = decontaminate._grams(decontaminate._hashes(words), item.size)
+    assert decontaminate.matched_words(words, grams, item).all()
+    assert time.process_time() - start < 10
+
+
 def _katz(docs):
     """The model in plain Python: a function of history and word."""
     words = Counter(w for d in docs for w in d)

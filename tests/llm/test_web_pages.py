@@ -68,6 +68,16 @@ def test_archive_round_trip(spark, tmp_dir):
     assert {k: r.refers_to for k, r in found.items()} == {1: None, 2: None, 3: "1", 4: "2", 5: None}
     assert found[2].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"  # SHA-1 of no bytes
     assert spark.read.parquet(f"{path}/payloads").count() == 3
+    for r in found.values():
+        head, rest = bytes(r.content).split(b"\r\n\r\n", 1)
+        fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
+        revisit = r.refers_to is not None
+        assert rest == (b"" if revisit else bytes(r.payload)) + b"\r\n\r\n"
+        assert int(fields["Content-Length"]) == len(rest) - 4 and ("WARC-Profile" in fields) == revisit
+    empty = os.path.join(tmp_dir, "empty")
+    warc.write_archive(pages.limit(0), empty)
+    assert warc.read_archive(spark, empty).count() == 0
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
 def test_text_beside_the_article_is_left_out():

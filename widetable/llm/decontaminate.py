@@ -3,7 +3,7 @@
 Of every run of neighbouring word k-grams the one with the smallest hash is kept as a fingerprint.
 Two texts that share a long enough passage share all of that passage's runs, and so at least one
 fingerprint. Documents and benchmark meet in a join on fingerprints; the hits of that join are then
-extended word by word, which leaves exact matches only.
+extended to whole runs of words, compared word by word, which leaves exact matches only.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").translate(_PLAIN).split()
 
 
-def _grams(words: list[bytes], size: int) -> np.ndarray:
-    """A hash of every ``size`` neighbouring words."""
-    if len(words) < size:
-        return np.empty(0, np.uint64)
-    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, words)), np.uint64)
-    out = np.zeros(len(words) - size + 1, np.uint64)
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.array(list(map(xxhash.xxh3_64_intdigest, words)), np.uint64)
+
+
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` neighbouring words, from the hashes of the words."""
+    out = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
     for i in range(size):
         out = (out ^ hashes[i : len(out) + i]) * _FACTOR
         out ^= out >> np.uint64(29)
@@ -44,11 +45,11 @@ def _gram_words(passage: int) -> int:
     return (passage + 1) // 2
 
 
-def winnow(words: list[bytes], passage: int) -> np.ndarray:
-    """Fingerprints of ``words``: any ``passage`` neighbouring words contribute at least one, and
+def winnow(hashes: np.ndarray, passage: int) -> np.ndarray:
+    """Fingerprints of a text from the hashes of its words: any ``passage`` neighbouring words contribute at least one, and
     it depends on those words alone."""
     size = _gram_words(passage)
-    grams = _grams(words, size)
+    grams = _grams(hashes, size)
     run = passage - size + 1
     if len(grams) < run:
         return np.empty(0, np.uint64)
@@ -66,44 +67,45 @@ def _item_fingerprints(text: Column, window: int) -> Column:
     def prints(texts: pd.Series) -> pd.DataFrame:
         words = texts.map(words_of)
         passage = words.map(lambda w: min(len(w), window))
-        found = [winnow(w, n).view(np.int64) if n else [] for w, n in zip(words, passage)]
+        found = [winnow(_hashes(w), n).view(np.int64) if n else [] for w, n in zip(words, passage)]
         return pd.DataFrame({"passage": passage, "prints": found})
 
     return prints(text)
 
 
-def _doc_fingerprints(text: Column, passage: int) -> Column:
+def _doc_fingerprints(text: Column, passages: list[int]) -> Column:
+    """A document's distinct fingerprints for passages of all the given lengths."""
+
+    def of_text(text: str | None) -> np.ndarray:
+        hashes = _hashes(words_of(text))
+        return np.unique(np.concatenate([winnow(hashes, n) for n in passages])).view(np.int64)
+
     @F.pandas_udf("array<long>")
     def prints(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: winnow(words_of(t), passage).view(np.int64))
+        return texts.map(of_text)
 
     return prints(text)
 
 
-def matched_words(words: list[bytes], item: list[bytes], window: int) -> np.ndarray:
-    """Mask of the ``words`` inside any run of at least ``window`` words (or all, if it has fewer)
-    that also occurs in ``item``."""
-    hit = np.zeros(len(words), bool)
-    need = min(window, len(item))
-    size = _gram_words(need)
-    ours, theirs = _grams(words, size), _grams(item, size)
-    places: dict[int, list[int]] = {}
-    for q, gram in enumerate(theirs.tolist()):
-        places.setdefault(gram, []).append(q)
-    done: dict[int, int] = {}  # how far each alignment has been compared
-    for p in np.flatnonzero(np.isin(ours, theirs)).tolist():
-        for q in places[int(ours[p])]:
-            if done.get(p - q, -1) > p:
-                continue
-            a, b = p, p
-            while a > 0 and a > p - q and words[a - 1] == item[a - 1 - p + q]:
-                a -= 1
-            while b < len(words) and b - p + q < len(item) and words[b] == item[b - p + q]:
-                b += 1
-            done[p - q] = max(b, p + 1)
-            if b - a >= need:
-                hit[a:b] = True
-    return hit
+class Item:
+    """The runs of ``window`` words of an item, or all its words if it has fewer."""
+
+    def __init__(self, text: str, window: int):
+        words = words_of(text)
+        self.size = min(window, len(words))
+        self.grams = np.unique(_grams(_hashes(words), self.size))
+        self.runs = {tuple(words[i : i + self.size]) for i in range(len(words) - self.size + 1)}
+
+
+def matched_words(words: list[bytes], grams: np.ndarray, item: Item) -> np.ndarray:
+    """Mask of the ``words`` inside any run of words that ``item`` has too. ``grams`` are the hashes
+    of the text's runs of the item's size; runs with a common hash are compared word by word."""
+    edges = np.zeros(len(words) + 1, int)
+    for start in np.flatnonzero(np.isin(grams, item.grams)).tolist():
+        if tuple(words[start : start + item.size]) in item.runs:
+            edges[start] += 1
+            edges[start + item.size] -= 1
+    return np.cumsum(edges[:-1]) > 0
 
 
 def find_contamination(
@@ -128,35 +130,36 @@ def find_contamination(
     item_prints = saved(
         items.select("item", "p.passage", F.explode("p.prints").alias("print")), "benchmark-prints"
     )
-    passages = [r[0] for r in item_prints.select("passage").distinct().collect()]  # window at most
-    found = None
-    for passage in passages:
-        theirs = item_prints.filter(F.col("passage") == passage).select("item", "print")
-        ours = docs.select(
-            digest(F.col(text)).alias("document"),
-            F.explode(_doc_fingerprints(F.col(text), passage)).alias("print"),
-        )
-        pairs = ours.join(theirs, "print").select("document", "item").distinct()
-        found = pairs if found is None else found.union(pairs)
+    passages = sorted(r[0] for r in item_prints.select("passage").distinct().collect())  # window at most
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), digest(F.col(text)).alias("document"))
     kind = "array<struct<item_text:string,ids:array<string>>>"
-    if found is None:
+    if not passages:
         joined = rows.withColumn("candidates", F.lit(None).cast(kind))
     else:
+        ours = docs.select(
+            digest(F.col(text)).alias("document"),
+            F.explode(_doc_fingerprints(F.col(text), passages)).alias("print"),
+        )
+        found = ours.join(item_prints.select("item", "print"), "print").select("document", "item").distinct()
         candidates = (
-            found.distinct().join(items.select("item", "item_text", "ids"), "item")
+            found.join(items.select("item", "item_text", "ids"), "item")
             .groupBy("document").agg(F.collect_list(F.struct("item_text", "ids")).alias("candidates"))
         )
         joined = rows.join(saved(candidates, "benchmark-candidates"), "document", "left")
 
     @F.pandas_udf("struct<n_words:long,n_hit:long,items:array<string>>")
     def extend(texts: pd.Series, candidates: pd.Series) -> pd.DataFrame:
-        out = []
+        out, items = [], {}
         for text, near in zip(texts, candidates):
             words = words_of(text)
-            hit, ids = np.zeros(len(words), bool), set()
+            hit, ids, grams = np.zeros(len(words), bool), set(), {}
+            hashes = _hashes(words) if near is not None else None
             for x in near if near is not None else []:
-                own = matched_words(words, words_of(x["item_text"]), window)
+                name = x["item_text"]
+                item = items[name] = items.get(name) or Item(name, window)
+                if item.size not in grams:
+                    grams[item.size] = _grams(hashes, item.size)
+                own = matched_words(words, grams[item.size], item)
                 if own.any():
                     hit |= own
                     ids.update(x["ids"])

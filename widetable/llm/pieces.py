@@ -172,13 +172,14 @@ class PieceEncoder:
         bounds = np.concatenate([[0], np.cumsum(lengths)])
         return np.stack([origin[bounds[:-1]], origin[bounds[1:]]], axis=1)
 
-    def digests(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
-        """Per text: the number of ids, and the SHA-256 of the ids as comma-joined decimals and of
-        the text that they decode to."""
-        for ids in self.encode(texts):
+    def digests(self, texts: list[str]) -> Iterator[tuple[int, str, str, str]]:
+        """Per text: the number of ids, and the SHA-256 of the ids as comma-joined decimals, of the text
+        that they decode to, and of the pieces' byte spans as pairs of little-endian 32-bit integers."""
+        for text, ids in zip(texts, self.encode(texts)):
             joined = ",".join(map(self.decimals.__getitem__, ids))
             back = self.decoder.decode(ids) if ids else ""
-            yield len(ids), _sha256(joined), _sha256(back)
+            spans = self.spans(text, ids).astype("<i4").tobytes()
+            yield len(ids), _sha256(joined), _sha256(back), hashlib.sha256(spans).hexdigest()
 
 
 def _sha256(text: str) -> str:
@@ -227,18 +228,16 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
 
 
 def piece_digests(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``: digests
-    of each text's ids and of the text that they decode to, made without moving the ids."""
+    """``docs`` without its text, with ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and
+    ``spans_sha256``: digests of each text's ids, of the text that they decode to, and of the bytes of
+    the text that each piece stands for, made without moving the ids. A null text counts as empty."""
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
+    names = ["n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"]
 
-    @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string,spans_sha256:string>")
     def digests(texts: pd.Series) -> pd.DataFrame:
-        found = list(_encoder(model.value).digests(texts.fillna("")))
-        return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return pd.DataFrame(list(_encoder(model.value).digests(texts.fillna("").tolist())), columns=names)
 
-    names = ("n_tokens", "ids_sha256", "decoded_sha256", text)
-    kept = [c for c in docs.columns if c not in names]
-    return docs.select(*kept, digests(docs[text]).alias("pieces")).select(
-        *[F.col(f"`{c}`") for c in kept], "pieces.*"
-    )
+    kept = [docs[c] for c in docs.columns if c not in (*names, text)]
+    return docs.select(F.struct(*kept).alias("row"), digests(docs[text]).alias("pieces")).select("row.*", "pieces.*")

@@ -225,5 +225,4 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, text: str = "text")
         return pd.DataFrame(out, columns=["plain", "spans"])
 
     kept = [docs[c] for c in docs.columns if c not in (text, "plain", "spans")]
-    names = [c for c in docs.columns if c not in (text, "plain", "spans")]
-    return docs.select(*kept, find(docs[text]).alias("found")).select(*[F.col(f"`{c}`") for c in names], "found.*")
+    return docs.select(F.struct(*kept).alias("row"), find(docs[text]).alias("found")).select("row.*", "found.*")

@@ -93,7 +93,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token count of each document, and digests of its token ids and of their decoded text."""
+    """Token count of each document, and digests of its token ids, their decoded text and byte spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.piece_digests(docs, tokenizer_model())
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 BASE32_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
+# The standard's name for a revisit whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 
 def sha1_base32(payload: Column) -> Column:
     """SHA-1 of bytes as upper-case base32: each five hexadecimal digits make four letters."""
@@ -63,6 +66,7 @@ def write_archive(
         F.coalesce(line("WARC-Target-URI", target), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.coalesce(F.when(revisit, line("WARC-Refers-To", _urn(F.col("first")))), F.lit("")),
+        F.when(revisit, line("WARC-Profile", F.lit(SAME_PAYLOAD))).otherwise(""),
         line("Content-Length", F.when(revisit, F.lit("0")).otherwise(F.col("bytes").cast("string"))),
         F.lit("\r\n"),
     )
@@ -73,8 +77,9 @@ def write_archive(
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archive at ``path``: the fields of its header (``record``,
-    ``record_type``, ``url``, ``refers_to``, ``payload_digest``), the ``header`` block itself, and
-    ``payload_bytes`` and ``payload`` as stored, also for revisits.
+    ``record_type``, ``url``, ``refers_to``, ``payload_digest``), the ``header`` block itself,
+    ``payload_bytes`` and ``payload`` as stored, also for revisits, and ``content``: the whole record
+    as it stands in a WARC file, so that the contents of all records joined together make one.
 
     The digest is worked out from the stored payload; one that differs from the header's stops the
     read. Fields that a header lacks are null.
@@ -89,8 +94,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     checked = F.when(written == F.col("found"), written).otherwise(
         F.raise_error(F.lit("a payload does not match its record"))
     )
+    body = F.when(field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
+    content = F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n"))
     return spark.read.parquet(f"{path}/records").join(payloads, "digest").select(
         name(field("WARC-Record-ID")).alias("record"), field("WARC-Type").alias("record_type"),
         field("WARC-Target-URI").alias("url"), name(field("WARC-Refers-To")).alias("refers_to"),
         checked.alias("payload_digest"), "payload_bytes", "header", "payload",
+        content.alias("content"),
     )
