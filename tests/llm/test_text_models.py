@@ -105,6 +105,19 @@ def test_tagger_finds_what_the_patterns_miss(spark, odd_docs, no_docs):
     found = tagger.predict(held_codes)
     assert (found == held_tags)[held_tags > 0].mean() > 0.9
     assert (found > 0)[held_tags == 0].mean() < 0.02
+    # Invented values in spellings that no fixed pattern finds, and numbers that are none of them.
+    rng, hits, tries = random.Random(4), Counter(), 60
+    for kind in pii.KINDS:
+        for _ in range(tries):
+            value = pii._unusual(rng, kind, "ann")
+            text = f"{words[0][:90]} please write to {'' if kind == 'email' else 'ann '}{value} before noon"
+            assert not any(k == kind for k, _, _ in pii.plain_spans(text))
+            at = text.index(value)
+            hits[kind] += (kind, at, at + len(value)) in pii.tagged_spans(tagger, [text])[0]
+    print("caught of", tries, dict(hits))
+    assert min(hits.values()) >= 0.8 * tries
+    numbers = [f"it was {pii._other_number(rng)} and then {pii._other_number(rng)} in all" for _ in range(300)]
+    assert sum(map(len, pii.tagged_spans(tagger, numbers))) <= 3
     text = "order 58382889437 4111111111111111 was paid"  # an invented order and a test card
     assert pii.plain_spans(text) == []
     assert ("card", 18, 34) in pii.tagged_spans(tagger, [text])[0]

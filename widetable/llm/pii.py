@@ -1,8 +1,9 @@
 """Personal data in text: e-mail addresses, IP addresses, payment cards and phone numbers.
 
-Fixed patterns find the plain forms. A character tagger finds what they miss, such as a card number
-that stands right after other digits: it is trained on texts in which such data has been placed,
-reads overlapping windows, and its spans must pass the same checks as the patterns'.
+Fixed patterns find the plain forms. A character tagger finds what they miss: a card number that
+stands right after other digits, or unusual spellings such as ``ann (at) example.org``, ``10[.]0[.]0[.]1``
+and phone numbers without a country code. It is trained on texts in which such data has been placed,
+reads overlapping windows and tells the kind; its spans must pass the same checks as the patterns'.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TRIGGER = re.compile("[0-9@]")
+_TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
 
 
 def _digits(text: str) -> list[int]:
@@ -91,9 +92,39 @@ def _made_up(rng: random.Random, kind: str, word: str) -> str:
     return f"+{rng.randint(1, 99)} " + rng.choice([f"({number(3)}) {number(3)}-{number(4)}", gap.join([number(3), number(3), number(3)]), number(9)])
 
 
-def labelled_windows(texts: list[str], count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def _unusual(rng: random.Random, kind: str, word: str) -> str:
+    """An invented value of ``kind`` in a spelling that the fixed patterns miss."""
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    if kind == "email":
+        name, gap = re.sub("[^A-Za-z0-9]", "", word) or "name", rng.choice(["", " "])
+        left, right = rng.choice(["()", "[]"])
+        dot = rng.choice([".", f"{gap}{left}dot{right}{gap}"])
+        return f"{name}{gap}{left}at{right}{gap}{rng.choice(['mail', 'post', 'web'])}{number(1)}{dot}example"
+    if kind == "ip":
+        return "[.]".join(str(rng.randint(0, 255)) for _ in range(4))
+    if kind == "card":
+        digits = number(15)
+        digits += next(d for d in "0123456789" if _luhn(_digits(digits + d)))
+        return rng.choice("._").join(digits[i : i + 4] for i in range(0, 16, 4))
+    return rng.choice([f"({number(3)}) {number(3)}-{number(4)}", f"0{number(3)} {number(3)} {number(4)}", f"0{number(3)}/{number(7)}"])
+
+
+def _other_number(rng: random.Random) -> str:
+    """A number, amount, date or time: no personal data."""
+    n = rng.randint
+    return rng.choice([
+        *[f"{n(0, 10 ** n(1, 12))}" + rng.choice(["", "", ".5", "%", ":30"]) for _ in range(3)],
+        f"{n(1900, 2099)}-{n(1, 12):02}-{n(1, 28):02} {n(0, 23):02}:{n(0, 59):02}",
+        f"{n(1, 999)} {n(0, 999):03} {n(0, 999):03}", f"{n(1, 28):02}/{n(1, 12):02}/{n(1900, 2099)}",
+    ])
+
+
+def labelled_windows(
+    texts: list[str], count: int, seed: int = 7, unusual: float = 0.4
+) -> tuple[np.ndarray, np.ndarray]:
     """``count`` windows cut from ``texts`` with invented values placed between their words, and the
-    tag of every character. Some windows also get numbers that are no personal data."""
+    tag of every character. The share ``unusual`` of the values is spelled in ways that the fixed
+    patterns miss. Some windows also get numbers that are no personal data."""
     rng, windows, tags = random.Random(seed), [], []
     plain = [t for t in texts if not _TRIGGER.search(t)] or ["some words without any numbers in them"]
     for _ in range(count):
@@ -105,10 +136,10 @@ def labelled_windows(texts: list[str], count: int, seed: int = 7) -> tuple[np.nd
             if i in places:
                 kind = rng.choice([*KINDS, "none"])
                 if kind == "none" or rng.random() < 0.4:
-                    other = f"{rng.randint(0, 10 ** rng.randint(1, 12))}" + rng.choice(["", "", ".5", "%", ":30"])
+                    other = _other_number(rng)
                     out, tag = out + other + " ", tag + [0] * (len(other) + 1)
                 if kind != "none":
-                    value = _made_up(rng, kind, word)
+                    value = (_unusual if rng.random() < unusual else _made_up)(rng, kind, word)
                     end = rng.choice([" ", " ", ". ", ", ", "\n"])
                     out, tag = out + value + end, tag + [KINDS.index(kind) + 1] * len(value) + [0] * len(end)
             out, tag = out + word + " ", tag + [0] * (len(word) + 1)
@@ -147,7 +178,10 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
             n, start = part[row]
             cuts = [*np.flatnonzero(edges[row]).tolist(), WINDOW]
             for a, b in zip(cuts[::2], cuts[1::2]):
-                for span in _spans_within(texts[n], start + a, start + b):
+                spans = _spans_within(texts[n], start + a, start + b)
+                for tag in [] if spans else np.unique(tags[row, a:b]).tolist():
+                    spans += _unusual_spans(KINDS[tag - 1], texts[n], start + a, start + b)
+                for span in spans:
                     found[n].append((min(span[1] - start, start + WINDOW - span[2]), span))
     return [_without_overlaps(x) for x in found]
 
@@ -158,10 +192,27 @@ _SHAPES = {
 }
 
 
+_UNUSUAL = {
+    "email": re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]+|\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?:\[\.\][0-9]{1,3}){3}(?![0-9])"),
+    "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[._][0-9]{4}){3}(?![0-9])"),
+    "phone": re.compile(r"(?<![0-9+.,:/-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]+(?:[ -][0-9]+)*(?![0-9.,:/-]*[0-9])"),
+}
+SLACK = 8  # characters by which a tagged stretch may fall short of the data at either end
+
+
+def _unusual_spans(kind: str, text: str, start: int, end: int) -> list[Span]:
+    """Spans in unusual spellings of the tagged ``kind`` that touch the tagged stretch."""
+    found = _UNUSUAL[kind].finditer(text, max(0, start - SLACK), min(len(text), end + SLACK))
+    plain = lambda value: value.replace("[.]", ".")
+    return [(kind, m.start(), m.end()) for m in found
+            if m.start() < end and start < m.end() and valid(kind, plain(m[0]))]
+
+
 def _spans_within(text: str, start: int, end: int) -> list[Span]:
     """Spans among the runs of neighbouring words of a tagged stretch that are data of some kind, do
-    not overlap and together cover the most characters. The tagger says where to look; the checks
-    tell the kinds apart."""
+    not overlap and together cover the most characters. In usual spellings the checks alone tell the
+    kinds apart, also where the tagger runs neighbours of different kinds together."""
     words = [(start + m.start(), start + m.end()) for m in re.finditer(r"\S+", text[start:end])]
     sizes = [len(_digits(text[a:b])) for a, b in words]
     best: list[tuple[int, list[Span]]] = [(0, [])]  # for the first words, by their number
