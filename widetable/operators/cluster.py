@@ -95,21 +95,26 @@ def _mean_centre(vectors: DataFrame) -> np.ndarray:
     return np.array([vectors.agg(Summarizer.mean(F.col("_v")).alias("m")).first().m.toArray()])
 
 
+def _own_centres(vectors: DataFrame) -> np.ndarray:
+    """The distinct vectors, in order, for callers that know them to be no more than the clusters."""
+    return np.array(sorted(r[0] for r in vectors.distinct().collect()))
+
+
 def stable_kmeans(df: DataFrame, col: str, k: int, seed: int = 1, max_passes: int = 200):
     """Cluster the array column ``col`` into at most ``k`` groups and return the centres.
 
-    ``k`` is lowered to the number of distinct vectors when that is smaller. Returns
+    With no more than ``k`` distinct vectors, each is a centre of its own. Returns
     ``(centres, passes)`` where ``centres`` is a ``k x d`` array whose nearest-centre assignment
     is stable. A partition still unstable after ``max_passes`` passes is an error. ``df`` is read
     once per pass, so callers persist it.
     """
     base = df.select(col)
-    distinct = base.distinct().count()
-    k_eff = max(1, min(k, distinct))
+    if base.distinct().count() <= k:
+        return _own_centres(base), 0
     vectors = base.withColumn("_v", array_to_vector(col))
-    if k_eff == 1:
+    if k == 1:
         return _mean_centre(vectors), 0
-    model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9).fit(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9).fit(vectors)
     centres = np.array([c for c in model.clusterCenters()])
     previous = None
     for passes in range(1, max_passes + 1):
@@ -133,11 +138,12 @@ def sweep_costs(spark: SparkSession, df: DataFrame, col: str, ks: list[int], see
     distinct = base.select(col).distinct().count()
 
     def one(k: int):
-        k_eff = max(1, min(k, distinct))
-        if k_eff == 1:
+        if distinct <= k:
+            centres = _own_centres(base.select(col))
+        elif k == 1:
             centres = _mean_centre(base)
         else:
-            model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=SWEEP_PASSES).fit(base)
+            model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=SWEEP_PASSES).fit(base)
             if model.summary.numIter >= SWEEP_PASSES:
                 raise RuntimeError(f"the {k} centres still move after {SWEEP_PASSES} passes")
             centres = np.array(model.clusterCenters())

@@ -95,9 +95,9 @@ def broadcast_day() -> Column:
     )
 
 
-def telecast_starts(telecasts: DataFrame) -> DataFrame:
-    """``(program_id, telecast_key, start)`` for telecasts whose date (yyyy-MM-dd or
-    MM/dd/yyyy) and time (HH:mm:ss) parse; the start is a timestamp without time zone."""
+def telecast_starts(telecasts: DataFrame, *more: str) -> DataFrame:
+    """``(program_id, telecast_key, start)`` and the columns ``more`` for telecasts whose date
+    (yyyy-MM-dd or MM/dd/yyyy) and time (HH:mm:ss) parse; the start is a timestamp without time zone."""
     d = broadcast_day()
     tm = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 0)
     hh = F.regexp_extract("start_time", r"^(\d{2}):(\d{2}):(\d{2})$", 1)
@@ -110,7 +110,7 @@ def telecast_starts(telecasts: DataFrame) -> DataFrame:
             hours=hh.cast("int"), mins=mi.cast("int"), secs=ss.cast("int"),
         ),
     )
-    return telecasts.select("program_id", "telecast_key", start.alias("start")).where(F.col("start").isNotNull())
+    return telecasts.select("program_id", "telecast_key", start.alias("start"), *more).where(F.col("start").isNotNull())
 
 
 def latest_persons(viewers: DataFrame, current: DataFrame | None = None) -> DataFrame:

@@ -35,6 +35,8 @@ ORACLE_SQL: dict[str, str] = {
     "program_daypart_lift": V.PROGRAM_DAYPART_LIFT_SQL,
     "viewing_star_point_in_time": V.VIEWING_STAR_POINT_IN_TIME_SQL,
     "live_minutes_drivers": V.LIVE_MINUTES_DRIVERS_SQL,
+    "telecast_audience_share": V.TELECAST_AUDIENCE_SHARE_SQL,
+    "program_audience_overlap": V.PROGRAM_AUDIENCE_OVERLAP_SQL,
     "program_audience_profile": V.PROGRAM_AUDIENCE_PROFILE_SQL,
     "viewer_key_conflicts": V.VIEWER_KEY_CONFLICTS_SQL,
     "viewing_star_load": V.VIEWING_STAR_LOAD_SQL,

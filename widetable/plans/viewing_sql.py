@@ -263,10 +263,9 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*)::BIG
 FROM starts GROUP BY ALL
 """
 
-STREAM_LATE_REPORTS_BY_DAY_SQL = f"""
-WITH {TELECASTS.strip()},
+STARTS = TELECASTS + f""",
   d AS (
-    SELECT program_id, telecast_key, start_time,
+    SELECT program_id, telecast_key, start_time, duration,
            coalesce(CASE WHEN regexp_full_match(broadcast_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                          THEN TRY_STRPTIME(broadcast_date, '%Y-%m-%d') END,
                     CASE WHEN regexp_full_match(broadcast_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
@@ -274,12 +273,15 @@ WITH {TELECASTS.strip()},
     FROM tel
   ),
   s AS (
-    SELECT program_id, telecast_key,
+    SELECT program_id, telecast_key, duration,
            day + TRY_CAST(start_time AS TIME) AS start
     FROM d
     WHERE day IS NOT NULL AND regexp_full_match(start_time, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
           AND TRY_CAST(start_time AS TIME) IS NOT NULL
-  )
+  )"""
+
+STREAM_LATE_REPORTS_BY_DAY_SQL = f"""
+WITH {STARTS.strip()}
 SELECT start::DATE AS broadcast_day, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE t.reported_at > s.start + INTERVAL 24 HOUR)::BIGINT AS late_records,
        count(*) FILTER (WHERE t.reported_at < s.start)::BIGINT AS early_records
@@ -406,3 +408,31 @@ SELECT dimension, value_count, 1 - within / nullif(total, 0) AS explained,
        1 - within / nullif(n - value_count, 0) / nullif(total / nullif(n - 1, 0), 0) AS adjusted
 FROM sums JOIN totals USING (dimension)
 """
+
+TELECAST_AUDIENCE_SHARE_SQL = f"""
+WITH {STARTS.strip()},
+{TYPED_TUNINGS.strip()},
+  m AS (SELECT program_id, telecast_key, sum(live_mins) AS live_mins FROM rec GROUP BY ALL),
+  v AS (SELECT program_id, start, sum(live_mins) AS live_minutes
+        FROM (SELECT DISTINCT program_id, telecast_key, start FROM s) JOIN m USING (program_id, telecast_key) GROUP BY ALL),
+  a AS (SELECT program_id, start, max(duration) AS duration FROM s
+        WHERE program_id IS NOT NULL GROUP BY ALL HAVING max(duration) > 0),
+  x AS (SELECT a.*, coalesce(live_minutes, 0) AS live_minutes, coalesce(live_minutes, 0) / duration AS average_audience
+        FROM a LEFT JOIN v USING (program_id, start))
+SELECT *, average_audience / nullif(slot_audience, 0) AS share
+FROM (SELECT x.*, count(*)::BIGINT AS airings_on, sum(y.average_audience) AS slot_audience
+      FROM x JOIN x AS y ON y.start <= x.start AND epoch(x.start) - epoch(y.start) < y.duration * 60
+      GROUP BY ALL)
+"""
+
+PROGRAM_AUDIENCE_OVERLAP_SQL = """
+WITH seen AS (SELECT DISTINCT program_id, household_id, person_id FROM tunings
+              WHERE program_id IS NOT NULL AND person_id IS NOT NULL),
+  n AS (SELECT program_id, count(*)::BIGINT AS viewers FROM seen GROUP BY ALL),
+  c AS (SELECT a.program_id AS program_a, b.program_id AS program_b, count(*)::BIGINT AS common_viewers
+        FROM seen a JOIN seen b USING (household_id, person_id) WHERE a.program_id < b.program_id GROUP BY ALL)
+SELECT program_a, program_b, a.viewers AS viewers_a, b.viewers AS viewers_b, common_viewers,
+       common_viewers::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT household_id, person_id FROM seen))
+         / (a.viewers::DOUBLE * b.viewers) AS lift
+FROM c JOIN n a ON a.program_id = program_a JOIN n b ON b.program_id = program_b
+"""
