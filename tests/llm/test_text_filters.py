@@ -34,6 +34,13 @@ def test_quality_counts(spark, odd_docs, no_docs):
     assert quality.filter_quality(odd_docs).columns == odd_docs.columns
 
 
+def test_stop_words_judge_only_their_own_languages(spark):
+    text = " ".join(f"słowo{i} drugie{i}" for i in range(40))  # invented text without a known stop word
+    rows = [(1, text, "pl"), (2, text, "en"), (3, text, None), (4, text, "EN-gb"), (5, text, ""), (6, "za mało", "pl")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.filter_quality(docs).collect()] == [1]
+
+
 def test_lines_go_from_the_limit_on(spark, odd_docs, no_docs):
     rows = [(i * 100 + s, f"own line {i} {s}\nline on {i} sites\nend", f"site{s}", 0)
             for i in range(1, 15) for s in range(i)]

@@ -17,7 +17,8 @@ SYMBOLS = "#*$%&|<>"
 
 WORD_WITHOUT_LETTER = r"(?<![^\x20\x09-\x0D])[^\p{L}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
 
-# Frequent function words of English, French, Spanish and German.
+# Frequent function words of the languages in STOP_WORD_LANGUAGES.
+STOP_WORD_LANGUAGES = ("en", "fr", "es", "de")
 STOP_WORDS = (
     "the of and to in a is that it for was on are with as at be this have from or by an "
     "de la le et les des en un du que est pour dans qui par pas au sur "
@@ -125,12 +126,17 @@ def _counts(text: Column) -> Column:
     )
 
 
-def quality_of(text: Column) -> Column:
+def quality_of(text: Column, language: Column | None = None) -> Column:
     """Struct of the counts of ``text`` and the verdicts on it.
 
     ``base_failed`` is true beyond ``BASE_LIMITS``; ``kept`` is true if no limit of either table
-    fails. A null text counts as empty and fails for want of words.
+    fails. A null text counts as empty and fails for want of words. A text whose ``language`` (a code
+    such as en or pt-BR) has no stop words here is not judged by them; one without a language is.
     """
+    listed = F.lit(True)
+    if language is not None:
+        code = F.regexp_extract(F.lower(language.cast("string")), "^[a-z]*", 0)
+        listed = F.coalesce(code.isin("", *STOP_WORD_LANGUAGES), F.lit(True))
     c = let(F.coalesce(text, F.lit("")), _counts)
 
     def judged(c: Column) -> Column:
@@ -142,7 +148,7 @@ def quality_of(text: Column) -> Column:
             "mean_word_length": per_word(w["word_chars"]),
             "symbols_per_word": per_word(c["n_symbols"]),
             "other_word_share": per_word(c["n_other_words"]),
-            "stop_word_share": per_word(w["n_stop_words"]),
+            "stop_word_share": F.when(listed, per_word(w["n_stop_words"])).otherwise(1.0),
             "capital_share": w["n_capitals"] / F.greatest(w["word_chars"], F.lit(1)),
             "duplicate_line_share": lines["n_dup_lines"] / F.greatest(lines["n_lines"], F.lit(1)),
         }
@@ -169,11 +175,15 @@ def quality_of(text: Column) -> Column:
     return let(c, judged)
 
 
-def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
+def _judged(docs: DataFrame, text: str, language: str) -> Column:
+    return quality_of(docs[text], docs[language] if language in docs.columns else None)
+
+
+def quality_measures(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``docs`` with the column ``quality`` of ``quality_of``, in place of any of that name."""
-    return docs.withColumn("quality", quality_of(docs[text]))
+    return docs.withColumn("quality", _judged(docs, text, language))
 
 
-def filter_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+def filter_quality(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass every limit, with their columns unchanged."""
-    return docs.filter(quality_of(docs[text])["kept"])
+    return docs.filter(_judged(docs, text, language)["kept"])

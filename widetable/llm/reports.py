@@ -100,7 +100,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the quality rules, and whether each document passes them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return quality.quality_measures(docs).select("doc_id", "quality.*")
 
 
