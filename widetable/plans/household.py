@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widetable.functions.parsing import parse_decimal_or_nan
-from widetable.operators import clean, cluster, features, profile
-from widetable.session import input_fingerprint, mark_complete, materialized, new_output_dir, saved_output
+from widetable.operators import clean, cluster, features, profile, ridge
+from widetable.session import input_fingerprint, mark_complete, materialized, new_output_dir, saved_output, stored
 from widetable.sources import read_household_wide, read_tunings, table_path
 from widetable.sources.text import read_csv, write_csv
 from widetable.operators.viewing import typed_tunings
@@ -370,3 +370,18 @@ def household_segment_profile(spark: SparkSession, data_dir: str, k: int = SEGME
         F.col("_z.m").alias("segment_mean"), F.col("_z.p").alias("panel_mean"),
         (F.col("_z.m") - F.col("_z.p")).alias("difference"),
     )
+
+
+def household_viewing_estimates(spark: SparkSession, data_dir: str, penalty: float = 1.0,
+                                folds: int = 5) -> DataFrame:
+    """Every household's live minutes as estimated from its scaled attributes, metered or not.
+
+    Households are dealt into folds by their number, and each is estimated by a model of the other
+    folds, so its own minutes never shape its estimate.
+    """
+    vectors, _ = scaled_vectors(spark, data_dir)
+    minutes = typed_tunings(read_tunings(spark, data_dir)).groupBy(ID).agg(F.sum("live_mins").alias("label"))
+    rows = vectors.dropDuplicates([ID]).join(minutes, ID, "left").select(
+        ID, F.pmod(ID, F.lit(folds)).cast("int").alias("fold"), "label", F.col("scaled").alias("features"))
+    return ridge.cross_estimates(stored(rows, "household_minutes"), folds, penalty).select(
+        ID, "fold", F.col("label").alias("live_minutes"), "estimate")
