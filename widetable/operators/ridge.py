@@ -65,7 +65,7 @@ def cross_estimates(rows: DataFrame, folds: int, penalty: float = 1.0) -> DataFr
     """
     known = rows.where("label IS NOT NULL")
     # Grouped, since the summarizer fails on a total over no rows.
-    mean = known.groupBy(F.lit(0)).agg(Summarizer.mean(array_to_vector("features")).alias("m")).first()
+    mean = known.groupBy(F.lit("all")).agg(Summarizer.mean(array_to_vector("features")).alias("m")).first()
     models = {}
     if mean is not None:
         centre = mean.m.toArray()
