@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from widetable.llm import decontaminate, katz, pieces, pii
+from widetable.llm import decontaminate, katz, pieces, pii, reports
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,7 @@ PLAIN = {
 def test_plain_personal_data_matches_its_patterns():
     # Invented addresses and numbers, none of them real.
     texts = ["a@b.com_x@y.org.", "a@@b.c", "@a.b x.@c.d", "a@b..c", "a@b.c@d.e", "1.2.3.4.5.6.7.8", "999.1.1.1",
-             "+1 (2) 3-", "+12345678+1 23 45 67 89", "4111 1111-11111111", "4111111111111112", ""]
+             "+1 (2) 3-", "+12345678+1 23 45 67 89", "4111 1111-11111111", "4111111111111112", "", "0" * 5000 + "1.2.3.4"]
     for text in texts:
         want = [(k, m.start(), m.end()) for k, p in PLAIN.items() for m in re.finditer(p, text) if pii.valid(k, m[0])]
         assert pii.plain_spans(text) == want
@@ -97,6 +97,17 @@ def test_all_data_in_one_tagged_stretch_is_found():
         assert [(k, text[a:b]) for k, a, b in spans] == want
 
 
+def test_counts_of_personal_data_are_those_of_the_patterns(spark, tmp_dir):
+    # Invented addresses; the patterns miss the second spelling and the tagger finds it.
+    texts = ["please write to ann@mail1.example.org before noon", "please write to ann (at) mail1.example before noon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    plain, unusual = sorted(reports.personal_data(spark, tmp_dir).collect())
+    assert (plain.n_email, plain.spans) == (1, "email:16:37")
+    assert (unusual.n_email, unusual.spans) == (0, "email:16:38")
+    assert unusual.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
 def test_tagger_finds_what_the_patterns_miss(spark, odd_docs, no_docs):
     words = ["some plain words that hold nothing of note, only filler for the windows " * 5] * 3
     held_codes, held_tags = pii.labelled_windows(words, 300, seed=99)

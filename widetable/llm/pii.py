@@ -44,7 +44,8 @@ def _luhn(digits: list[int]) -> bool:
 def valid(kind: str, text: str) -> bool:
     """Whether ``text`` can be data of this kind beyond its looks."""
     if kind == "ip":
-        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in text.split("."))
+        parts = [x.lstrip("0") for x in text.split(".")]
+        return all(len(x) <= 3 and int(x or 0) <= 255 for x in parts)
     if kind == "card":
         digits = _digits(text)
         return 16 <= len(digits) <= 19 and _luhn(digits)
