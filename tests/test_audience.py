@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -60,3 +61,25 @@ def test_overlap_does_not_depend_on_how_work_is_dealt(spark, folder):
     for viewers, programs in itertools.product([10, 4096], [6, 1000]):
         got = audience.program_audience_overlap(spark, folder, viewers, programs).collect()
         assert diff(got, want) == []
+
+
+def test_each_overlap_leaves_its_task_once(spark, folder):
+    """With more pairs of programmes than viewing records, no counts are shuffled to be added up."""
+    found = audience.program_audience_overlap(spark, folder, 1, 1000)
+    assert found.count() > 0
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+
+
+def test_heavy_viewers_are_counted_in_steps(monkeypatch):
+    rng = np.random.default_rng(5)
+    a, b = (np.array(sorted(set(zip(rng.integers(0, 9, 60).tolist(), rng.integers(0, 7, 60).tolist()))), np.int32) for _ in "ab")
+    want = np.zeros((7, 7), int)
+    for viewer, place in a:
+        for other in b[b[:, 0] == viewer, 1]:
+            want[place, other] += 1
+    for at_once in (1, 5, 1000):
+        monkeypatch.setattr(audience, "PAIRS_AT_ONCE", at_once)
+        got = np.zeros((7, 7), np.int32)
+        audience._add_common(got, *a.T, *b.T)
+        assert (got == want).all()

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetable.operators import relational, viewing
+from widetable.operators import relational, summarize, viewing
 from widetable.session import stored
 from widetable.sources import read_telecast_lines, read_tunings
 
 # Blocks of time are 1, 2, 4, ... seconds long; the longest exceed every span of four-digit years.
 BLOCK_SIZES = 40
 
+# What one row of two groups of programmes holds of a few viewers, and how many of them.
+BLOCK = pa.schema([("group_a", pa.int32()), ("group_b", pa.int32()), ("part", pa.int32())]
+                  + [(c, pa.list_(pa.int32())) for c in ("viewer_a", "place_a", "viewer_b", "place_b")])
+BLOCK_COLUMNS = ("group_a int, group_b int, part int, viewer_a array<int>, place_a array<int>, "
+                 "viewer_b array<int>, place_b array<int>")
+VIEWERS_AT_ONCE = 256
+PAIRS_AT_ONCE = 4 << 20
+LEAST_GROUPS = 12  # make 78 pairs of groups, one task each
+
 
 def _blocks_of_span(first: Column, end: Column) -> Column:
     """The few blocks of time that fill the seconds from ``first`` to before ``end`` without overlap."""
@@ -72,57 +84,99 @@ def telecast_audience_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _common_viewers(seen: pd.DataFrame) -> pd.DataFrame:
-    """Common viewers of every two programmes in ``seen``, one row per viewer and programme. Of two
-    different groups of programmes, only pairs across them are counted."""
-    viewer = seen.groupby(["household_id", "person_id"]).ngroup().to_numpy()
-    programs, place = np.unique(seen["program_id"], return_inverse=True)
-    group = np.zeros(len(programs), np.int64)
-    group[place] = seen["own"]
-    order = np.argsort(viewer)
-    viewer, place, common = viewer[order], place[order], np.zeros((len(programs), len(programs)))
-    step = 1024
-    for first in range(0, viewer[-1] + 1, step):
-        rows = slice(*np.searchsorted(viewer, [first, first + step]))
-        views = np.zeros((step, len(programs)), np.float32)
-        views[viewer[rows] - first, place[rows]] = 1
-        common += views.T @ views
-    wanted = np.triu(common, 1) > 0
-    if seen["group_a"].iat[0] != seen["group_b"].iat[0]:
-        wanted &= group[:, None] != group
-    a, b = np.nonzero(wanted)
-    return pd.DataFrame({"program_a": programs[a], "program_b": programs[b], "common": common[a, b].astype(np.int64)})
+def _cut_by_groups(batches: Iterator[pa.RecordBatch], groups: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """For each few viewers and every two groups of programmes, the viewers (numbered within the few) and
+    places of both groups. A programme's group is its number modulo ``groups``, its place the quotient."""
+    dealt = 0
+    for batch in batches:
+        for few in (batch.slice(at, VIEWERS_AT_ONCE) for at in range(0, batch.num_rows, VIEWERS_AT_ONCE)):
+            programs = few.column("programs")
+            viewer = np.repeat(np.arange(len(few), dtype=np.int32), pc.list_value_length(programs).to_numpy())
+            number = programs.flatten().to_numpy()
+            of_group = [(viewer[at], number[at] // groups)
+                        for at in (np.flatnonzero(number % groups == g) for g in range(groups))]
+            rows = [(a, b, dealt % parts, *of_group[a], *of_group[b]) for a in range(groups) for b in range(a, groups)
+                    if len(of_group[a][0]) and len(of_group[b][0])]
+            dealt += 1
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), BLOCK.types)], BLOCK.names)
+
+
+def _add_common(common: np.ndarray, viewer_a: np.ndarray, place_a: np.ndarray, viewer_b: np.ndarray,
+                place_b: np.ndarray) -> None:
+    """Count each viewer's pairs of places in ``common``, a few million at a time."""
+    first = np.searchsorted(viewer_b, viewer_a)
+    sizes = np.searchsorted(viewer_b, viewer_a, "right") - first
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        done = ends[start] - sizes[start]
+        stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, "right")))
+        n = sizes[start:stop]
+        shift = first[start:stop] - (ends[start:stop] - n - done)
+        right = place_b[np.arange(n.sum()) + np.repeat(shift, n)]
+        np.add.at(common.reshape(-1), np.repeat(place_a[start:stop].astype(np.int64), n) * len(common) + right, 1)
+        start = stop
+
+
+def _pairs(common: np.ndarray, a: int, b: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """The counted pairs of programme numbers of the groups ``a`` and ``b``, the smaller number first."""
+    step = max(1, PAIRS_AT_ONCE // 4 // len(common))
+    for top in range(0, len(common), step):
+        left, right = np.nonzero(common[top : top + step])
+        count = common[top + left, right].astype(np.int64)
+        left, right = (top + left) * groups + a, right * groups + b
+        once = left < right if a == b else slice(None)
+        columns = [np.minimum(left, right)[once], np.maximum(left, right)[once], count[once]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "common_viewers"])
+
+
+def _count_blocks(batches: Iterator[pa.RecordBatch], groups: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Common viewers of every two programmes, from rows of ``_cut_by_groups`` sorted by groups and part."""
+    current, common = None, None
+    for batch in batches:
+        keys = zip(*(batch.column(c).to_pylist() for c in BLOCK.names[:3]))
+        for i, key in enumerate(keys):
+            if key != current:
+                if current is not None:
+                    yield from _pairs(common, *current[:2], groups)
+                current, common = key, np.zeros((size, size), np.int32)
+            _add_common(common, *(batch.column(c)[i].values.to_numpy() for c in BLOCK.names[3:]))
+    if current is not None:
+        yield from _pairs(common, *current[:2], groups)
 
 
 def program_audience_overlap(spark: SparkSession, data_dir: str, viewers_per_task: int = 4096,
-                             programs_per_group: int = 1000) -> DataFrame:
+                             programs_per_group: int = 4000) -> DataFrame:
     """Common viewers of every two programmes that have any, and how far they exceed chance (``lift``).
 
-    Viewers are dealt into parts and programmes into groups. A task takes one part of the viewers and
-    two groups of programmes and counts all their pairs at once, so its memory is bounded and no
-    row is made per viewer and pair.
+    Programmes are dealt into groups. A task takes two groups and counts all their pairs in one matrix,
+    while the viewers pass by a few at a time: its memory is bounded, and each pair leaves it once. With
+    few programmes the viewers are also dealt into parts, as long as the parts' counts stay fewer than
+    the viewing records.
     """
     person = ["household_id", "person_id"]
     seen = stored(read_tunings(spark, data_dir).where("program_id IS NOT NULL AND person_id IS NOT NULL")
                   .select("program_id", *person).distinct(), "program_viewers")
-    sizes = relational.prepare_dimension(seen.groupBy("program_id").agg(F.count("*").alias("viewers")))
-    everybody = seen.select(*person).distinct().count()
-    groups = 1 + sizes.count() // programs_per_group
-    parts = 1 + everybody // viewers_per_task
-    bucket = lambda n, *columns: F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
-    dealt = (
-        seen.withColumn("part", bucket(parts, *person)).withColumn("own", bucket(groups, "program_id"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        .withColumn("group_a", F.least("own", "other")).withColumn("group_b", F.greatest("own", "other"))
-    )
+    viewed = seen.groupBy("program_id").agg(F.count("*").alias("viewers"))
+    numbered = summarize.ordered_rank(viewed, [F.col("program_id")], "number")
+    sizes = relational.prepare_dimension(numbered.withColumn("number", (F.col("number") - 1).cast("int")))
+    viewers = stored(seen.join(sizes, "program_id").groupBy(*person)
+                     .agg(F.collect_list("number").alias("programs")).select("programs"), "viewer_programs")
+    everybody, programs = viewers.count(), sizes.count()
+    groups = max(LEAST_GROUPS, -(-programs // programs_per_group))
+    parts = 1 + min(everybody // viewers_per_task, seen.count() // max(1, programs**2))
+    key = BLOCK.names[:3]
     common = (
-        dealt.groupBy("part", "group_a", "group_b")
-        .applyInPandas(_common_viewers, "program_a bigint, program_b bigint, common bigint")
-        .groupBy("program_a", "program_b").agg(F.sum("common").alias("common_viewers"))
+        viewers.mapInArrow(lambda rows: _cut_by_groups(rows, groups, parts), BLOCK_COLUMNS)
+        .repartition(*key).sortWithinPartitions(*key)
+        .mapInArrow(lambda rows: _count_blocks(rows, groups, -(-programs // groups)), "a long, b long, common_viewers long")
     )
-    of = lambda side: sizes.select(F.col("program_id").alias(f"program_{side}"), F.col("viewers").alias(f"viewers_{side}"))
+    if parts > 1:
+        common = common.groupBy("a", "b").agg(F.sum("common_viewers").alias("common_viewers"))
+    of = lambda side: sizes.select(F.col("number").cast("long").alias(side), F.col("program_id").alias(f"program_{side}"),
+                                   F.col("viewers").alias(f"viewers_{side}"))
     chance = F.col("viewers_a").cast("double") * F.col("viewers_b")
-    return common.join(of("a"), "program_a").join(of("b"), "program_b").select(
+    return common.join(of("a"), "a").join(of("b"), "b").select(
         "program_a", "program_b", "viewers_a", "viewers_b", "common_viewers",
         (F.col("common_viewers") * F.lit(float(everybody)) / chance).alias("lift"),
     )
