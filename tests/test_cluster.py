@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from widetable.operators import cluster
 from widetable.operators.viewing import typed_tunings
@@ -119,3 +121,23 @@ def test_sweep_costs_fall_to_zero(spark):
     costs = {r.k: (r.clusters, r.wssse) for r in cluster.sweep_costs(spark, df, "v", [1, 4, 9]).collect()}
     assert costs[1] == (1, pytest.approx(np.var(points) * len(points)))
     assert costs[4] == costs[9] == (4, pytest.approx(0.0, abs=1e-9))
+
+
+def test_sweep_fits_share_their_passes(spark, monkeypatch):
+    # Made-up points without groups, on which each fit needs several passes.
+    points = np.random.default_rng(3).random((400, 2)) * 10
+    df = spark.createDataFrame([(p.tolist(),) for p in points], "v array<double>")
+    vectors = df.select(array_to_vector("v").alias("features"))
+    fits = {k: KMeans(k=k, seed=1, maxIter=1000).fit(vectors).summary for k in (3, 6, 9)}
+    passes, one_pass = [], cluster._cluster_sums
+    monkeypatch.setattr(cluster, "_cluster_sums", lambda *a: passes.append(1) or one_pass(*a))
+    costs = {r.k: r.wssse for r in cluster.sweep_costs(spark, df, "v", list(fits)).collect()}
+    assert len(passes) == max(f.numIter for f in fits.values())
+    assert costs == {k: pytest.approx(f.trainingCost, rel=1e-4) for k, f in fits.items()}
+
+
+def test_far_from_zero_clusters_come_to_rest(spark):
+    # Made-up points whose sums lose more digits than the centres may move.
+    df = spark.createDataFrame([([1e9 + i % 7 + 100 * (i % 3)],) for i in range(500)], "v array<double>")
+    centres, _ = cluster.stable_kmeans(df, "v", 3)
+    assert sorted(np.round(centres[:, 0] - 1e9).tolist()) == [3.0, 103.0, 203.0]

@@ -1,10 +1,9 @@
 """K-means segmentation that ends on a stable partition.
 
-MLlib's k-means (k-means|| seeding, Lloyd iterations on the executors) gives the starting
-centres. Lloyd passes then continue until no row changes cluster, so every row sits with its
-nearest centre and every centre is the mean of its members. Each pass is one Spark job: tasks assign
-their rows to the broadcast centres (bounded by k x d) and send back one sum and count per cluster,
-which Spark adds up.
+MLlib's k-means|| gives the starting centres. Lloyd passes then run until no row changes cluster, so
+every row sits with its nearest centre and every centre is the mean of its members. Each pass is one
+Spark job: tasks assign their rows to the broadcast centres (bounded by k x d) by matrix products and
+send back one sum and count per cluster, which Spark adds up.
 """
 
 from __future__ import annotations
@@ -20,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Far more passes than a fit needs before its centres move less than MLlib's tolerance.
+# Far more passes than a fit needs before its centres rest.
 SWEEP_PASSES = 1000
+SWEEP_TOLERANCE = 1e-4  # how far a centre of a sweep may still move
+CHUNK_ROWS = 1024  # rows whose distances are worked out at once
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -55,39 +56,93 @@ def assign(df: DataFrame, col: str, centres: np.ndarray) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def _cluster_means(df: DataFrame, col: str, centres: np.ndarray, previous: np.ndarray | None):
-    """Ids and member means of the clusters around ``centres``, and how many rows are in another cluster
-    than around ``previous``. Each task sends back one sum and count per cluster, and no rows."""
+def _packed(df: DataFrame, col: str) -> DataFrame:
+    """The vectors ``col`` as the bytes of their numbers, kept for many passes: Spark hands bytes to Python
+    at once, but the numbers of an array one by one."""
     import pyarrow as pa
 
-    sent = df.sparkSession.sparkContext.broadcast((centres, previous))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, previous = sent.value
-        sums, counts = np.zeros(centres.shape), np.zeros((len(centres), 2), np.int64)
         for batch in batches:
             if batch.num_rows:
-                x = _matrix(batch, col)
-                cluster = _nearest(x, centres)
-                moved = cluster != _nearest(x, previous) if previous is not None else np.ones(len(x), bool)
-                order = np.argsort(cluster, kind="stable")
-                found, first = np.unique(cluster[order], return_index=True)
-                sums[found] += np.add.reduceat(x[order], first)
-                counts[:, 0] += np.bincount(cluster, minlength=len(centres))
-                counts[:, 1] += np.bincount(cluster[moved], minlength=len(centres))
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in _matrix(batch, col)])], ["vector"])
+
+    return df.select(col).mapInArrow(run, "vector binary").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _cluster_sums(packed: DataFrame, centres: list[np.ndarray], previous: np.ndarray | None = None):
+    """For each table of ``centres``: row count and member mean of every cluster (the centre itself for
+    one without rows). Then how many rows are in another cluster than around ``previous``, which goes
+    with the first table. All tables share one pass, and tasks send back sums and counts, no rows."""
+    import pyarrow as pa
+
+    every = np.vstack(centres)
+    bounds = np.cumsum([0, *map(len, centres)])
+    sent = packed.sparkSession.sparkContext.broadcast((every, bounds, previous))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every, bounds, previous = sent.value
+        norms = (every * every).sum(1)
+        sums, counts = np.zeros(every.shape), np.zeros((len(every), 2), np.int64)
+        for part in (b.slice(at, CHUNK_ROWS) for b in batches for at in range(0, b.num_rows, CHUNK_ROWS)):
+            x = np.frombuffer(b"".join(part.column("vector").to_pylist())).reshape(part.num_rows, -1)
+            distances = norms - 2.0 * x @ every.T
+            rows, member = np.arange(len(x)), np.zeros(distances.shape)
+            for low, high in zip(bounds, bounds[1:]):
+                member[rows, low + distances[:, low:high].argmin(1)] = 1.0
+            sums += member.T @ x
+            counts[:, 0] += member.sum(0).astype(np.int64)
+            if previous is not None:
+                cluster = distances[:, : bounds[1]].argmin(1)
+                counts[:, 1] += np.bincount(cluster[cluster != _nearest(x, previous)], minlength=len(every))
         at = np.flatnonzero(counts[:, 0])
-        ends = np.arange(len(at) + 1, dtype=np.int32) * centres.shape[1]
+        ends = np.arange(len(at) + 1, dtype=np.int32) * every.shape[1]
         columns = [pa.array(at), pa.array(counts[at, 0]), pa.array(counts[at, 1]),
                    pa.ListArray.from_arrays(ends, sums[at].ravel())]
         yield pa.RecordBatch.from_arrays(columns, ["cluster", "n", "moved", "sums"])
 
-    parts = df.select(col).mapInArrow(run, "cluster long, n long, moved long, sums array<double>")
+    parts = packed.mapInArrow(run, "cluster long, n long, moved long, sums array<double>")
     total = Summarizer.sum(array_to_vector("sums")).alias("total")
     rows = parts.groupBy("cluster").agg(total, F.sum("n").alias("n"), F.sum("moved").alias("moved"))
-    rows = rows.orderBy("cluster").collect()  # k sums: bounded by the model
+    rows = rows.collect()  # one sum per centre: bounded by the model
     sent.destroy()
-    means = np.array([r.total.toArray() / r.n for r in rows])
-    return np.array([r.cluster for r in rows]), means, sum(r.moved for r in rows)
+    sizes, means = np.zeros(len(every), np.int64), every.copy()
+    for r in rows:
+        sizes[r.cluster], means[r.cluster] = r.n, r.total.toArray() / r.n
+    tables = [(sizes[low:high], means[low:high]) for low, high in zip(bounds, bounds[1:])]
+    return tables, sum(r.moved for r in rows)
+
+
+def _rest(packed: DataFrame, fits: list[np.ndarray], tolerance: float, max_passes: int) -> list[np.ndarray]:
+    """The centres of each fit after Lloyd passes until none moves further than ``tolerance``. All fits
+    that still move share each pass over the rows."""
+    fits, moving = list(fits), list(range(len(fits)))
+    for _ in range(max_passes):
+        if not moving:
+            return fits
+        tables, _ = _cluster_sums(packed, [fits[i] for i in moving])
+        still = []
+        for i, (_, means) in zip(moving, tables):
+            # Sums of large numbers differ in their last digits from pass to pass.
+            rounding = 1e-20 * (means * means).sum(1)
+            if (((means - fits[i]) ** 2).sum(1) > tolerance**2 + rounding).any():
+                still.append(i)
+            fits[i] = means
+        moving = still
+    if moving:
+        raise RuntimeError(f"the centres still move after {max_passes} passes")
+    return fits
+
+
+def _seeds(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Starting centres by MLlib's k-means||."""
+    return np.array(KMeans(k=k, seed=seed, featuresCol="_v", maxIter=0).fit(vectors).clusterCenters())
+
+
+def _at_most(vectors: DataFrame, col: str, k: int) -> bool:
+    """Whether there are no more than ``k`` distinct vectors. Differing hashes prove differing vectors, so
+    whole vectors are only compared where few hashes differ."""
+    return (vectors.select(F.xxhash64(col)).distinct().count() <= k
+            and vectors.select(col).distinct().count() <= k)
 
 
 def _mean_centre(vectors: DataFrame) -> np.ndarray:
@@ -109,52 +164,52 @@ def stable_kmeans(df: DataFrame, col: str, k: int, seed: int = 1, max_passes: in
     once per pass, so callers persist it.
     """
     base = df.select(col)
-    if base.distinct().count() <= k:
+    if _at_most(base, col, k):
         return _own_centres(base), 0
-    vectors = base.withColumn("_v", array_to_vector(col))
+    vectors = base.select(array_to_vector(col).alias("_v"))
     if k == 1:
         return _mean_centre(vectors), 0
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9).fit(vectors)
-    centres = np.array([c for c in model.clusterCenters()])
+    packed = _packed(base, col)
+    centres = _rest(packed, [_seeds(vectors, k, seed)], 1e-9, SWEEP_PASSES)[0]
     previous = None
     for passes in range(1, max_passes + 1):
-        ids, means, moved = _cluster_means(base, col, centres, previous)
-        if previous is not None and moved == 0 and len(ids) == len(centres):
+        [(sizes, means)], moved = _cluster_sums(packed, [centres], previous)
+        if previous is not None and moved == 0 and sizes.all():
             # The assignment under ``centres`` equals the one under ``previous`` whose member
             # means are ``centres``: the partition is stable.
+            packed.unpersist()
             return centres, passes
-        previous = centres[ids] if len(ids) != len(centres) else centres
-        centres = means
+        previous, centres = centres[sizes > 0], means[sizes > 0]
     raise RuntimeError(f"the clusters still change after {max_passes} passes")
 
 
 def sweep_costs(spark: SparkSession, df: DataFrame, col: str, ks: list[int], seed: int = 1,
                 parallel: int = 4) -> DataFrame:
-    """``(k, clusters, wssse)`` for each k: MLlib fits over one persisted input, each run until its
-    centres rest and costed from them."""
+    """``(k, clusters, wssse)`` for each k: fits that run until their centres rest, costed from them.
+    They start from MLlib's seeds and share every pass over the rows."""
     from concurrent.futures import ThreadPoolExecutor
 
-    base = df.select(F.col(col)).withColumn("_v", array_to_vector(col)).persist(StorageLevel.MEMORY_AND_DISK)
-    distinct = base.select(col).distinct().count()
-
-    def one(k: int):
-        if distinct <= k:
-            centres = _own_centres(base.select(col))
-        elif k == 1:
-            centres = _mean_centre(base)
-        else:
-            model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=SWEEP_PASSES).fit(base)
-            if model.summary.numIter >= SWEEP_PASSES:
-                raise RuntimeError(f"the {k} centres still move after {SWEEP_PASSES} passes")
-            centres = np.array(model.clusterCenters())
-        cost = assign(base.select(col), col, centres).agg(F.sum("sq_distance")).first()[0]
-        return (int(k), int(len(centres)), float(cost or 0.0))
-
-    # The fits are independent: submitting them together lets their jobs share the executors
+    base = df.select(col)
+    vectors = base.select(array_to_vector(col).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def start(k: int) -> tuple[np.ndarray, bool]:
+        if _at_most(base, col, k):
+            return _own_centres(base), False
+        return (_mean_centre(vectors), False) if k == 1 else (_seeds(vectors, k, seed), True)
+
+    # The seedings are independent: submitting them together lets their jobs share the executors
     # instead of waiting on each other's scheduling round trips.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
-        rows = list(pool.map(one, ks))
-    base.unpersist()
+        starts = list(pool.map(start, ks))
+    vectors.unpersist()
+    packed = _packed(base, col)
+    rested = iter(_rest(packed, [c for c, moves in starts if moves], SWEEP_TOLERANCE, SWEEP_PASSES))
+    packed.unpersist()
+    rows = []
+    for k, (centres, moves) in zip(ks, starts):
+        centres = next(rested) if moves else centres
+        cost = assign(base, col, centres).agg(F.sum("sq_distance")).first()[0]
+        rows.append((int(k), int(len(centres)), float(cost or 0.0)))
     return spark.createDataFrame(rows, "k int, clusters int, wssse double")
 
 
