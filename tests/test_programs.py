@@ -2,9 +2,12 @@
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from widetable.operators import relational
 from widetable.operators.viewing import parse_telecasts, telecast_starts
 from widetable.plans import household, viewing
-from widetable.sources import read_telecast_lines, read_tunings
+from widetable.sources import TUNINGS_SCHEMA, read_telecast_lines, read_tunings
 
 
 def test_retention_counts_viewers_of_the_previous_airing(spark, small_dir):
@@ -56,3 +59,16 @@ def test_reach_plan_takes_the_best_programme_each_time(spark, small_dir):
         share = len(reached) / len(everybody)
         want.append((len(want) + 1, best, len(viewers[best]), added, len(reached), share))
     assert sorted(map(tuple, viewing.program_reach_plan(spark, small_dir).collect())) == want
+
+
+def test_record_groups_are_dealt_out_in_proportion(spark, tmp_dir, monkeypatch):
+    # Made-up records: 600 persons of 300 households view one programme, and 10 of the records came twice.
+    monkeypatch.setattr(relational, "TASK_ROWS", 10)
+    people = spark.range(600).selectExpr("id div 2 AS household_id", "CAST(id % 2 AS INT) AS person_id")
+    rows = people.union(people.where("household_id < 5")).withColumns(
+        {f.name: F.lit("1" if f.name.endswith("_mins") else None).cast(f.dataType) for f in TUNINGS_SCHEMA.fields[2:]}
+    ).withColumn("program_id", F.lit(7).cast("long"))
+    rows.write.parquet(f"{tmp_dir}/tunings.parquet")
+    repeats = viewing.tunings_repeat_audit(spark, tmp_dir)
+    assert repeats.rdd.getNumPartitions() == 61
+    assert [r.copies for r in repeats.collect()] == [2] * 10

@@ -1,5 +1,6 @@
 """Dimensions are broadcast only when their measured size is under the bound."""
 
+from widetable.operators import relational
 from widetable.operators.relational import join_fanout, measured_size, prepare_dimension
 
 
@@ -36,3 +37,12 @@ def test_fanout_counts_partners_without_multiplying_rows(spark):
     got = [(r.k, r.n) for r in join_fanout(fact, dim, ["k"], "n").collect()]
     assert len(got) == 3
     assert set(got) == {(1, 2), (2, 0), (None, 0)}
+
+
+def test_larger_tables_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "TASK_ROWS", 50)
+    dealt = relational.dealt_by(spark.range(2000).selectExpr("id % 700 AS k", "id"), "k", copies=2)
+    assert dealt.rdd.getNumPartitions() == 80
+    counts = dealt.groupBy("k").count()
+    assert _plan(counts).count("Exchange") == 1
+    assert counts.agg({"count": "sum"}).first()[0] == 2000

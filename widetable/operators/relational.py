@@ -13,6 +13,9 @@ from widetable.session import stored
 # A dimension is broadcast only when its measured in-memory size is below this many bytes.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Rows that one task groups at once.
+TASK_ROWS = 1_000_000
+
 
 def _row_bytes(df: DataFrame) -> Column:
     """Size of one row as Spark's row format holds it: 8 bytes a field plus variable-length data."""
@@ -43,6 +46,17 @@ def prepare_dimension(dim: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCA
     return F.broadcast(dim) if size <= max_broadcast_bytes else dim
 
 
+def dealt_by(df: DataFrame, *keys: str, copies: int = 1) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as keep each at about ``TASK_ROWS`` rows, if every row
+    becomes ``copies`` rows later.
+
+    For groupings by ``keys`` (or more) with nearly as many groups as rows: a task holds all its groups
+    in memory, so larger tables need more tasks, not larger ones. The grouping needs no other shuffle.
+    """
+    tasks = -(-df.count() * copies // TASK_ROWS)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], parts: int = 16,
                    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Inner join of a fact, also a streamed one, to a dimension that is stored and measured first.

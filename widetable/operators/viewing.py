@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widetable.functions.parsing import digits_only, parse_decimal, split_tabs
+from widetable.operators.relational import dealt_by
 
 MINUTE_COLUMNS = ["live_mins", "live_sd_mins", "live3_mins", "live7_mins"]
 TUNINGS_COLUMNS = ["household_id", "person_id", "program_id", "telecast_key",
@@ -30,7 +31,7 @@ def typed_tunings(tunings: DataFrame) -> DataFrame:
 def repeated_records(tunings: DataFrame) -> DataFrame:
     """Records stored more than once (all columns equal, nulls equal), with their copy count."""
     return (
-        tunings.groupBy(*TUNINGS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        dealt_by(tunings, *TUNINGS_COLUMNS).groupBy(*TUNINGS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
 

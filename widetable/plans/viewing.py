@@ -43,7 +43,7 @@ def tunings_typed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tunings_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter records delivered more than once, with the number of copies."""
-    return viewing.repeated_records(read_tunings(spark, data_dir))
+    return viewing.repeated_records(read_tunings(spark, data_dir, parallel=False))
 
 
 def telecast_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
