@@ -72,3 +72,6 @@ def test_record_groups_are_dealt_out_in_proportion(spark, tmp_dir, monkeypatch):
     repeats = viewing.tunings_repeat_audit(spark, tmp_dir)
     assert repeats.rdd.getNumPartitions() == 61
     assert [r.copies for r in repeats.collect()] == [2] * 10
+    reach = viewing.program_reach(spark, tmp_dir)
+    assert "REPARTITION_BY_NUM" in reach._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in reach.collect()] == [(7, 610, 300, 600, 610.0)]

@@ -314,10 +314,11 @@ def program_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per programme: records, distinct households and persons reached, total live minutes.
 
     One scan and cascading aggregates: (programme, household, person), then (programme,
-    household), then programme. Each level is partially aggregated and smaller than the last,
-    and the first level spreads a hot programme over its households.
+    household), then programme. Each level is smaller than the last. Records are dealt out by
+    programme and household, which spreads a hot programme and serves the first two levels.
     """
-    t = _typed_with_program(spark, data_dir)
+    records = read_tunings(spark, data_dir, parallel=False).where(F.col("program_id").isNotNull())
+    t = viewing.typed_tunings(relational.dealt_by(records, "program_id", "household_id"))
     people = t.groupBy("program_id", "household_id", "person_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("live_mins").alias("m")
     )
