@@ -139,3 +139,14 @@ def test_telecast_starts_parse_both_date_spellings(spark):
     df = spark.createDataFrame(rows, "program_id long, telecast_key long, broadcast_date string, start_time string")
     got = {r.program_id: r.start for r in jobs.telecast_starts(df).collect()}
     assert got == {1: dt.datetime(2026, 9, 7, 20, 30), 2: dt.datetime(2026, 9, 8, 6, 0)}
+
+
+def test_window_counts_are_summed_by_tasks_in_proportion(spark, tmp_dir):
+    # Made-up counts: 50 households with one record in each of two neighbouring quarters.
+    rows = spark.range(100).selectExpr(
+        "CAST('2024-01-01 10:00:00' AS TIMESTAMP_NTZ) + make_dt_interval(0, 0, 15 * (id % 2)) AS quarter",
+        "id div 2 AS household_id", "1L AS records")
+    rows.write.parquet(f"{tmp_dir}/partials/batch_id=0")
+    counts = jobs.read_window_counts(spark, tmp_dir)
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.records, r.households) for r in counts.collect()) == [(50, 50), (50, 50), *[(100, 50)] * 3]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetable.operators.relational import join_dimension
+from widetable.operators.relational import dealt_by, join_dimension
 from widetable.operators.viewing import parse_telecasts, telecast_starts, typed_tunings
 from widetable.session import new_output_dir
 from widetable.sources import TUNINGS_SCHEMA, read_telecast_lines, table_path
@@ -110,7 +110,7 @@ def run_partial_counts(spark: SparkSession, source: str, out: str, max_files_per
     stream = read_tunings_stream(spark, source, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        quarter_hour_counts(batch).write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+        quarter_hour_counts(dealt_by(batch, "household_id")).write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
 
     q = (
         stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
@@ -121,8 +121,10 @@ def run_partial_counts(spark: SparkSession, source: str, out: str, max_files_per
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
     """Records and distinct households per one-hour window sliding by 15 minutes. Each quarter of an
-    hour lies in four windows; its partial counts are summed before they are added to them."""
-    quarters = spark.read.parquet(f"{out}/partials").groupBy("quarter", "household_id").agg(
+    hour lies in four windows; its partial counts are summed before they are added to them. Both sums are
+    made where a household's counts are."""
+    partials = dealt_by(spark.read.parquet(f"{out}/partials"), "household_id", copies=4)
+    quarters = partials.groupBy("quarter", "household_id").agg(
         F.sum("records").alias("records")
     )
     starts = F.array(*[F.col("quarter") - F.expr(f"INTERVAL {m} MINUTES") for m in (0, 15, 30, 45)])
